@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import analytics as A
+from shopfloor.operators import profiling as P
+from shopfloor.operators import records as REC
 from shopfloor.operators import reports as D
+from shopfloor.operators import star_build as T
+from shopfloor.operators import validation as V
 from shopfloor.operators.wide import wide_rows
-from shopfloor.sources.star import read_star
+from shopfloor.sources import records as SRC
+from shopfloor.sources.star import read_star, table_path
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,3 +159,123 @@ def downtime_concentration(spark: SparkSession, tables_dir: str, k: int = 2) ->
 
 def oee_spread_by_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.oee_spread_by_factor(_wide(spark, tables_dir))
+
+
+# Landed records.
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SRC.read_landed(spark, table_path(tables_dir, "shift_records"))
+
+
+def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R without file order (no global numbering)."""
+    return SRC.typed_records(_raw(spark, tables_dir))
+
+
+def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R with file order."""
+    return SRC.with_file_order(_typed(spark, tables_dir))
+
+
+def scan_shift_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _numbered(spark, tables_dir)
+
+
+def dedupe_first_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.dedupe_first_records(_numbered(spark, tables_dir))
+
+
+def build_dim_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.build_dim_machine(_typed(spark, tables_dir))
+
+
+def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.build_dim_date(_typed(spark, tables_dir))
+
+
+def build_fact_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = _numbered(spark, tables_dir)
+    return T.build_fact_oee(records, T.build_dim_machine(records))
+
+
+def check_unresolved_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.check_unresolved_keys(build_fact_oee(spark, tables_dir))
+
+
+def record_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.record_latest_version(_typed(spark, tables_dir))
+
+
+def machine_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.machine_attribute_conflicts(_typed(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str, limit_days: int = 14) -> DataFrame:
+    return REC.late_arrival_report(_typed(spark, tables_dir), limit_days)
+
+
+def plant_oee_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.plant_oee_from_records(_typed(spark, tables_dir))
+
+
+def records_vs_star_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REC.records_vs_star_reconciliation(_typed(spark, tables_dir), read_star(spark, tables_dir))
+
+
+# Checks on the stored star.
+
+def check_star_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.check_star_row_counts(read_star(spark, tables_dir))
+
+
+def check_star_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.check_star_orphans(read_star(spark, tables_dir))
+
+
+def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.check_star_constraints(read_star(spark, tables_dir))
+
+
+def star_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.star_validation_report(read_star(spark, tables_dir))
+
+
+# Profiling of landed records.
+
+def profile_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_shape(_typed(spark, tables_dir))
+
+
+def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_nulls(_raw(spark, tables_dir))
+
+
+def profile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_duplicates(_typed(spark, tables_dir))
+
+
+def profile_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Copies of a line cannot move the range, so the lines are read as landed.
+    return P.profile_date_range(SRC.null_tokens_to_null(_raw(spark, tables_dir).select("Date"), ["Date"]))
+
+
+def profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Copies of a line cannot change a distinct count, so the lines are read as landed.
+    cols = P.CARDINALITY_COLUMNS
+    return P.profile_cardinality(SRC.null_tokens_to_null(_raw(spark, tables_dir).select(*cols), cols))
+
+
+def profile_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_distinct_values(_numbered(spark, tables_dir))
+
+
+def profile_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_ranges(_typed(spark, tables_dir))
+
+
+def profile_no_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_no_downtime(_typed(spark, tables_dir))
+
+
+def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.profile_report(_raw(spark, tables_dir), _numbered(spark, tables_dir))
