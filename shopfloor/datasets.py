@@ -20,6 +20,7 @@ from shopfloor.operators import validation as V
 from shopfloor.operators.wide import wide_rows
 from shopfloor.sources import records as SRC
 from shopfloor.sources.star import read_star, table_path
+from shopfloor.sources.store import default_root
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,3 +280,37 @@ def profile_no_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_report(_raw(spark, tables_dir), _numbered(spark, tables_dir))
+
+
+# Loads and publishing. Each writes a new version to a table store under the
+# session's warehouse folder (or ``store_root``) and never into ``tables_dir``.
+
+def star_full_reload(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    from shopfloor.plans.reload import star_full_reload as reload
+
+    root = store_root or default_root(spark, "shopfloor_star")
+    return reload(spark, table_path(tables_dir, "shift_records"), root).report
+
+
+def star_load_with_quarantine(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    from shopfloor.plans.reload import star_load_with_quarantine as load
+
+    root = store_root or default_root(spark, "shopfloor_star_quarantine")
+    _, quarantine = load(spark, table_path(tables_dir, "shift_records"), root)
+    return quarantine
+
+
+def star_incremental_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    from shopfloor.plans.merge import merged_fact_rows
+    from shopfloor.plans.merge import star_incremental_merge as merge
+
+    root = store_root or default_root(spark, "shopfloor_star_merged")
+    result = merge(read_star(spark, tables_dir), _typed(spark, tables_dir), root)
+    return merged_fact_rows(result.star)
+
+
+def reporting_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    from shopfloor.plans.refresh import reporting_refresh as refresh
+
+    root = store_root or default_root(spark, "shopfloor_reports")
+    return refresh(spark, read_star(spark, tables_dir), root)
