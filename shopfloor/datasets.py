@@ -314,3 +314,16 @@ def reporting_refresh(spark: SparkSession, tables_dir: str, store_root: str | No
 
     root = store_root or default_root(spark, "shopfloor_reports")
     return refresh(spark, read_star(spark, tables_dir), root)
+
+
+def approx_profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Sketches ignore repeats, so the lines are read as landed, null tokens as null.
+    cols = P.APPROX_CARDINALITY_COLUMNS
+    return P.approx_profile_cardinality(SRC.null_tokens_to_null(_raw(spark, tables_dir).select(*cols), cols))
+
+
+def breakdown_risk_forecast(spark: SparkSession, tables_dir: str, half_life_days: float = 90.0,
+                            prior_strength: float = 20.0) -> DataFrame:
+    from shopfloor.operators.forecast import breakdown_risk_forecast as forecast
+
+    return forecast(read_star(spark, tables_dir), _typed(spark, tables_dir), half_life_days, prior_strength)

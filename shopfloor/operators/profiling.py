@@ -237,3 +237,22 @@ UNION ALL SELECT 'no_downtime', 'Downtime_Reason', CAST(no_downtime_rows AS VARC
 UNION ALL SELECT 'no_downtime_contradictions', 'Downtime_Reason', CAST(contradicting_rows AS VARCHAR)
   FROM ({PROFILE_NO_DOWNTIME_SQL})
 """
+
+
+APPROX_CARDINALITY_COLUMNS = ["Machine_ID", "Machine_Name", "Date", "Plant", "Source_File"]
+
+
+def approx_profile_cardinality(records: DataFrame, columns: list[str] = APPROX_CARDINALITY_COLUMNS,
+                               rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-null values per column from HyperLogLog++ sketches.
+
+    Sketches merge across tasks, so one pass with no de-duplication shuffle
+    is enough, and copies of a line cannot change the estimate. With the
+    default 1% relative standard deviation, 5% is five standard deviations.
+    """
+    one = records.agg(*[F.approx_count_distinct(c, rsd).alias(f"v{i}") for i, c in enumerate(columns)])
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").cast("double").alias("estimated_distinct"))
+        for i, c in enumerate(columns)
+    ])
+    return one.select(F.inline(rows))

@@ -12,22 +12,23 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that cut lineage write there; it must be on storage every executor
-    and the driver can reach.
+    and the driver can reach. Only when the session names none does the job
+    use a folder under the session's warehouse location, the shared place
+    where Spark already keeps table data.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if d:
+        return d
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a shared location"
-        )
-    return d
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        d = f"{warehouse.rstrip('/')}/_checkpoints"
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
