@@ -54,6 +54,9 @@ RECORDS = MeasureColumns(
     max_output="Theoretical_Max_Output",
 )
 
+# The sums the OEE ratio reads.
+OEE_INPUTS = ["sum_planned", "sum_run", "sum_perf_num", "sum_perf_den", "sum_good", "sum_actual"]
+
 SUM_NAMES = [
     "sum_planned", "sum_run", "sum_perf_num", "sum_perf_den", "sum_good",
     "sum_actual", "sum_defective", "sum_downtime", "sum_unplanned", "sum_planned_stop",

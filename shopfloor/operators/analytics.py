@@ -196,8 +196,9 @@ def machine_vs_plant(wide: DataFrame, world_class: float = 85.0, critical: float
     reporting rows are aggregated once; the one-row plant side is broadcast.
     """
     machines = grouped_sums(wide, MACHINE)
-    sums = [c for c in machines.columns if c.startswith("sum_")]
-    plant = machines.agg(*[F.sum(c).alias(c) for c in sums]).select(M.oee_pct().alias("plant_oee_pct"))
+    # Only the sums OEE reads: both branches then prune to the same machine
+    # aggregate, and Spark reuses its shuffle instead of recomputing it.
+    plant = machines.agg(*[F.sum(c).alias(c) for c in M.OEE_INPUTS]).select(M.oee_pct().alias("plant_oee_pct"))
     oee = F.col("oee_pct")
     return (
         machines.select(*MACHINE, M.oee_pct().alias("oee_pct"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, bounded_counts, lookup_side
+from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, row_count_at_most
 from shopfloor.sources.star import Star
 
 FACT_COLUMNS = [
@@ -33,24 +33,19 @@ def distinct_facts(fact: DataFrame) -> DataFrame:
 def wide_rows(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Fact rows with the dimension attributes reports group by.
 
-    The dimensions are lookup sides. Each is broadcast only after its row
-    count is checked against ``max_broadcast_rows``; a larger one (the machine
-    dimension grows with the plant) is joined by shuffle instead.
+    Shift and reason are fixed tables and the date dimension holds one row
+    per calendar day, so all three are broadcast. The machine dimension grows
+    with the plant: it is broadcast only after its row count is checked
+    against ``max_broadcast_rows``, otherwise it is joined by shuffle.
     """
-    dims = {
-        "dim_date": star.dim_date.select(*DATE_ATTRS),
-        "dim_machine": star.dim_machine.select(*MACHINE_ATTRS),
-        "dim_shift": star.dim_shift.select(*SHIFT_ATTRS),
-        "dim_downtime_reason": star.dim_downtime_reason.select(*REASON_ATTRS),
-    }
-    counts = bounded_counts(dims, max_broadcast_rows)
-    side = {k: lookup_side(v, counts[k] <= max_broadcast_rows) for k, v in dims.items()}
+    machines = star.dim_machine.select(*MACHINE_ATTRS)
+    fits = row_count_at_most(machines, max_broadcast_rows)
     return (
         distinct_facts(star.fact_oee_daily)
-        .join(side["dim_date"], "DATE_KEY")
-        .join(side["dim_machine"], "MACHINE_SK")
-        .join(side["dim_shift"], "SHIFT_SK")
-        .join(side["dim_downtime_reason"], "REASON_SK")
+        .join(F.broadcast(star.dim_date.select(*DATE_ATTRS)), "DATE_KEY")
+        .join(lookup_side(machines, fits), "MACHINE_SK")
+        .join(F.broadcast(star.dim_shift.select(*SHIFT_ATTRS)), "SHIFT_SK")
+        .join(F.broadcast(star.dim_downtime_reason.select(*REASON_ATTRS)), "REASON_SK")
     )
 
 

@@ -6,6 +6,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers (pandas code in streaming state) import the library too.
+os.environ["PYTHONPATH"] = _REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
+
 TABLES = [
     "shift_records", "dim_machine", "dim_date", "dim_shift",
     "dim_downtime_reason", "fact_oee_daily",
