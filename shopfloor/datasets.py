@@ -175,7 +175,7 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R with file order."""
-    return SRC.with_file_order(_typed(spark, tables_dir))
+    return SRC.scan_shift_records(spark, table_path(tables_dir, "shift_records"))
 
 
 def scan_shift_records(spark: SparkSession, tables_dir: str) -> DataFrame:

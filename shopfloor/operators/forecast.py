@@ -1,9 +1,10 @@
 """Breakdown risk per machine and shift for the next scheduled shift.
 
 History is every production record known for a machine and shift: the
-stored fact (read through its dimensions) and the current landed records,
-one row per business key, with landed records taking precedence where both
-hold the same key. Each shift either had an unplanned breakdown or not.
+stored fact (read through its dimensions) and the landed records, one row
+per business key (date, machine, shift). Of several versions the latest
+landed one wins, else the latest stored row. Each shift either had an
+unplanned breakdown or not.
 
 The estimate is an empirical-Bayes rate with recency weighting:
 
@@ -14,16 +15,15 @@ The estimate is an empirical-Bayes rate with recency weighting:
 * risk = (weighted breakdowns + prior_strength * prior) /
          (weighted shifts + prior_strength).
 
-Everything is a grouped aggregate: one pass to weight the history, one small
-aggregate for the priors, one join of the two.
+The history is shuffled once to resolve versions and aggregated once per
+(machine, shift); everything after that works on those small rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.records import current_records
 from shopfloor.operators.wide import distinct_facts
 from shopfloor.schema import REASONS, SHIFTS, UNPLANNED_CATEGORY
 
@@ -32,10 +32,7 @@ UNPLANNED_REASONS = [name for _, name, cat, _ in REASONS if cat == UNPLANNED_CAT
 
 
 def star_history(star) -> DataFrame:
-    """Stored fact rows as (record_date, Machine_ID, Shift, Machine_Type, breakdown), one per key.
-
-    A key stored more than once counts once, with its latest loaded row.
-    """
+    """Stored fact rows as history candidates: key, machine type, breakdown flag and load order."""
     rows = (
         distinct_facts(star.fact_oee_daily)
         .join(F.broadcast(star.dim_date.select("DATE_KEY", F.col("FULL_DATE").alias("record_date"))), "DATE_KEY")
@@ -44,54 +41,81 @@ def star_history(star) -> DataFrame:
         .join(F.broadcast(star.dim_shift.select("SHIFT_SK", F.col("SHIFT_NAME").alias("Shift"))), "SHIFT_SK")
         .join(F.broadcast(star.dim_downtime_reason.select("REASON_SK", "REASON_CATEGORY")), "REASON_SK")
     )
-    latest = F.max_by(F.struct("Machine_Type", "REASON_CATEGORY"), "FACT_SK")
-    return rows.groupBy(*HISTORY_KEY).agg(latest.alias("_r")).select(
-        *HISTORY_KEY, F.col("_r.Machine_Type").alias("Machine_Type"),
-        (F.col("_r.REASON_CATEGORY") == UNPLANNED_CATEGORY).alias("breakdown"),
+    return rows.select(
+        *HISTORY_KEY, "Machine_Type",
+        (F.col("REASON_CATEGORY") == UNPLANNED_CATEGORY).alias("breakdown"),
+        F.struct(F.lit(0).alias("source"), F.lit(None).cast("timestamp").alias("received"),
+                 F.lit(None).cast("string").alias("file"), F.col("FACT_SK").alias("line")).alias("_rank"),
     )
 
 
 def record_history(records: DataFrame) -> DataFrame:
-    """Current landed records with a known shift and reason, as history rows."""
+    """Landed records with a known shift and reason as history candidates, ranked by file order."""
     shifts = [name for _, name, _, _ in SHIFTS]
     reasons = [name for _, name, _, _ in REASONS]
-    cur = current_records(records, ["Machine_Type", "Downtime_Reason"])
-    return cur.where(F.col("Shift").isin(shifts) & F.col("Downtime_Reason").isin(reasons)).select(
-        *HISTORY_KEY, "Machine_Type", F.col("Downtime_Reason").isin(UNPLANNED_REASONS).alias("breakdown")
+    return records.where(
+        F.col("record_date").isNotNull() & F.col("Machine_ID").isNotNull()
+        & F.col("Shift").isin(shifts) & F.col("Downtime_Reason").isin(reasons)
+    ).select(
+        *HISTORY_KEY, "Machine_Type",
+        F.col("Downtime_Reason").isin(UNPLANNED_REASONS).alias("breakdown"),
+        F.struct(F.lit(1).alias("source"), F.col("Received_At").alias("received"),
+                 F.col("Source_File").alias("file"), F.col("Row_In_File").alias("line")).alias("_rank"),
     )
 
 
 def production_history(star, records: DataFrame) -> DataFrame:
-    """Star history and landed history, landed records winning on a shared key."""
-    landed = record_history(records)
-    stored = star_history(star).join(landed.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
-    return landed.unionByName(stored)
+    """One row per business key: the latest landed version, else the latest stored row.
+
+    Both sources are unioned and resolved in a single aggregate per key, so
+    the history is shuffled once.
+    """
+    both = record_history(records).unionByName(star_history(star))
+    latest = F.max_by(F.struct("Machine_Type", "breakdown"), "_rank")
+    return both.groupBy(*HISTORY_KEY).agg(latest.alias("_r")).select(
+        *HISTORY_KEY, F.col("_r.Machine_Type").alias("Machine_Type"), F.col("_r.breakdown").alias("breakdown")
+    )
+
+
+# Weights grow by 2 ** (days since this date / half-life) and are rescaled
+# per machine afterwards, so no per-machine reference date is needed up front.
+_EPOCH = "2000-01-01"
 
 
 def breakdown_risk(history: DataFrame, half_life_days: float = 90.0, prior_strength: float = 20.0) -> DataFrame:
-    """Chance of an unplanned breakdown in each machine's next shift of each kind."""
-    last_day = history.groupBy("Machine_ID").agg(F.max("record_date").alias("as_of_date"))
-    age = F.datediff(F.col("as_of_date"), F.col("record_date")).cast("double")
-    weighted = history.join(last_day, "Machine_ID").withColumn(
-        "_w", F.pow(F.lit(0.5), age / F.lit(float(half_life_days)))
-    )
+    """Chance of an unplanned breakdown in each machine's next shift of each kind.
+
+    One aggregate per (machine, shift) over the history; machine reference
+    dates, rescaling and type priors then work on those small rows only.
+    """
+    h = F.lit(float(half_life_days))
+    grow = F.pow(F.lit(2.0), F.datediff(F.col("record_date"), F.lit(_EPOCH).cast("date")).cast("double") / h)
     y = F.col("breakdown").cast("double")
-    per_machine = weighted.groupBy("Machine_ID", "Shift").agg(
+    per_shift = history.groupBy("Machine_ID", "Shift").agg(
         F.count(F.lit(1)).alias("shifts_observed"),
         F.sum(F.col("breakdown").cast("bigint")).alias("breakdowns"),
         F.max(F.when(F.col("breakdown"), F.col("record_date"))).alias("last_breakdown_date"),
-        F.max("as_of_date").alias("as_of_date"),
-        F.sum(F.col("_w") * y).alias("_wb"),
-        F.sum("_w").alias("_wn"),
+        F.max("record_date").alias("_last_day"),
+        F.sum(grow * y).alias("_gb"),
+        F.sum(grow).alias("_gn"),
         F.max_by("Machine_Type", "record_date").alias("Machine_Type"),
     )
-    prior = weighted.groupBy("Machine_Type", "Shift").agg(
-        (F.sum(F.col("_w") * y) / F.sum("_w")).alias("prior_rate")
+    by_machine = Window.partitionBy("Machine_ID")
+    scale = F.pow(F.lit(2.0), F.datediff(F.col("as_of_date"), F.lit(_EPOCH).cast("date")).cast("double") / h)
+    weighted = (
+        per_shift.withColumn("as_of_date", F.max("_last_day").over(by_machine))
+        .withColumn("_wb", F.col("_gb") / scale)
+        .withColumn("_wn", F.col("_gn") / scale)
     )
+    # The prior is a window over the per-shift rows, not a second aggregate
+    # joined back, so the history is read once.
+    by_type = Window.partitionBy("Machine_Type", "Shift")
     k = F.lit(float(prior_strength))
     return (
-        per_machine.join(prior, ["Machine_Type", "Shift"], "left")
-        .withColumn("prior_rate", F.coalesce(F.col("prior_rate"), F.lit(0.0)))
+        weighted.withColumn(
+            "prior_rate",
+            F.coalesce(F.try_divide(F.sum("_wb").over(by_type), F.sum("_wn").over(by_type)), F.lit(0.0)),
+        )
         .select(
             "Machine_ID", "Shift", "Machine_Type", "as_of_date", "shifts_observed", "breakdowns",
             "last_breakdown_date",
@@ -103,5 +127,5 @@ def breakdown_risk(history: DataFrame, half_life_days: float = 90.0, prior_stren
 
 def breakdown_risk_forecast(star, records: DataFrame, half_life_days: float = 90.0,
                             prior_strength: float = 20.0) -> DataFrame:
-    """Risk per machine and shift from the stored star and the current landed records."""
+    """Risk per machine and shift from the stored star and the landed records."""
     return breakdown_risk(production_history(star, records), half_life_days, prior_strength)

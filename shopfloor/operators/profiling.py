@@ -128,40 +128,34 @@ def profile_report(raw: DataFrame, records: DataFrame, bounds: dict | None = Non
     """Every profiling check as rows (check, column_name, value as text).
 
     ``raw`` is the landed lines as read (for null counts over every export
-    column); ``records`` is R with file order.
+    column); ``records`` is R with file order. All scalar checks over R are
+    fused into one aggregate, so R is scanned twice in total: once for
+    those checks and once for the distinct values.
     """
-    shape = profile_shape(records)
-    parts = [
-        shape.select(F.lit("rows").alias("check"), F.lit("").alias("column_name"),
-                     _as_text(F.col("row_count")).alias("value")),
-        shape.select(F.lit("columns").alias("check"), F.lit("").alias("column_name"),
-                     _as_text(F.col("column_count")).alias("value")),
-        profile_nulls(raw).select(F.lit("nulls").alias("check"), "column_name",
-                                  _as_text(F.col("null_count")).alias("value")),
-        profile_duplicates(records).select(F.lit("duplicates").alias("check"), F.lit("").alias("column_name"),
-                                           _as_text(F.col("duplicate_rows")).alias("value")),
-    ]
-    dr = profile_date_range(records)
-    parts += [
-        dr.select(F.lit("date_min").alias("check"), F.lit("Date").alias("column_name"),
-                  F.col("min_date").alias("value")),
-        dr.select(F.lit("date_max").alias("check"), F.lit("Date").alias("column_name"),
-                  F.col("max_date").alias("value")),
-        profile_cardinality(records).select(F.lit("distinct").alias("check"), "column_name",
-                                            _as_text(F.col("distinct_count")).alias("value")),
-        profile_distinct_values(records).select(F.lit("distinct_value").alias("check"), "column_name", "value"),
-        profile_ranges(records, bounds).select(F.lit("range_violations").alias("check"), "column_name",
-                                               _as_text(F.col("violations")).alias("value")),
-    ]
-    nd = profile_no_downtime(records)
-    parts += [
-        nd.select(F.lit("no_downtime").alias("check"), F.lit("Downtime_Reason").alias("column_name"),
-                  _as_text(F.col("no_downtime_rows")).alias("value")),
-        nd.select(F.lit("no_downtime_contradictions").alias("check"),
-                  F.lit("Downtime_Reason").alias("column_name"),
-                  _as_text(F.col("contradicting_rows")).alias("value")),
+    bounds = bounds or DEFAULT_BOUNDS
+    nd = F.col("Downtime_Reason") == NO_DOWNTIME
+    checks = [
+        ("rows", "", F.count(F.lit(1))),
+        ("columns", "", F.lit(len(EXPORT_COLUMNS))),
+        ("duplicates", "", F.count(F.lit(1)) - F.count_distinct(F.struct(*BUSINESS_KEY))),
+        ("date_min", "Date", F.min("Date")),
+        ("date_max", "Date", F.max("Date")),
+        *[("distinct", c, F.count_distinct(c)) for c in CARDINALITY_COLUMNS],
+        *[("range_violations", c, F.count_if((F.col(c) < lo) | (F.col(c) > hi))) for c, (lo, hi) in bounds.items()],
+        ("no_downtime", "Downtime_Reason", F.count_if(nd)),
+        ("no_downtime_contradictions", "Downtime_Reason",
+         F.count_if(nd & F.col("Downtime_Min").isNotNull() & (F.col("Downtime_Min") != 0))),
     ]
-    return _union(parts)
+    one = records.agg(*[_as_text(expr).alias(f"v{i}") for i, (_, _, expr) in enumerate(checks)])
+    scalar = one.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check"), F.lit(col).alias("column_name"), F.col(f"v{i}").alias("value"))
+        for i, (check, col, _) in enumerate(checks)
+    ])))
+    nulls = profile_nulls(raw).select(
+        F.lit("nulls").alias("check"), "column_name", _as_text(F.col("null_count")).alias("value")
+    )
+    values = profile_distinct_values(records).select(F.lit("distinct_value").alias("check"), "column_name", "value")
+    return _union([scalar, nulls, values])
 
 
 def _records_sql() -> str:

@@ -2,10 +2,10 @@
 
 The five stored tables are read once, joined into the reporting rows and
 checkpointed (the snapshot), and each dataset is
-computed from them and published as its own versioned table: a reader sees
-the previous dataset until the new one is fully written and committed.
-Datasets are written concurrently; Spark runs jobs submitted from several
-threads side by side.
+computed from them and written as its own table under one new version: a
+reader sees the previous datasets until all new ones are written and
+committed together. Datasets are written concurrently; Spark runs jobs
+submitted from several threads side by side.
 """
 
 from __future__ import annotations
@@ -56,23 +56,27 @@ REPORTING_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def reporting_refresh(spark: SparkSession, star: Star, store_root: str, parallelism: int = 4,
+def reporting_refresh(spark: SparkSession, star: Star, store_root: str, parallelism: int = 8,
                       datasets: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
-    """Compute and publish every reporting dataset; returns (dataset, rows) per dataset."""
+    """Compute and publish every reporting dataset; returns (dataset, rows) per dataset.
+
+    All datasets are written under one new version, concurrently, and made
+    visible by a single commit once every one is complete: readers switch
+    from the previous set to the new one at once.
+    """
     datasets = datasets or REPORTING_DATASETS
     # The joined reporting rows, checkpointed once, are the snapshot: each
     # stored table is read exactly once and every dataset derives from it.
     wide = materialize(wide_rows(star))
     store = TableStore(spark, store_root)
+    version = new_version()
 
     def publish(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
         name, build = item
-        version = new_version()
         store.write(version, name, build(wide))
-        rows = store.read(name, version).count()
-        store.commit(version, [name], note="reporting refresh")
-        return name, rows
+        return name, store.read(name, version).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(publish, datasets.items()))
+    store.commit(version, [name for name, _ in counts], note="reporting refresh")
     return spark.createDataFrame(counts, "dataset string, rows bigint")

@@ -90,10 +90,16 @@ def null_tokens_to_null(df: DataFrame, columns: list[str] = TEXT_EXPORT_COLUMNS)
     return df.select(*[null_if_token(c).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
-def typed_records(raw: DataFrame) -> DataFrame:
-    """R without file_order: distinct lines, null tokens as null, ``record_date`` parsed strictly."""
+def typed_records(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """R without file_order: distinct lines, null tokens as null, ``record_date`` parsed strictly.
+
+    ``distinct=False`` leaves copies of landed lines in place, for a caller
+    that removes them in a later shuffle of its own.
+    """
     keep = [c for c in RECORD_COLUMNS if c not in ("file_order", "record_date")]
-    lines = distinct_lines(raw.select(*keep))
+    lines = raw.select(*keep)
+    if distinct:
+        lines = distinct_lines(lines)
     cleaned = null_tokens_to_null(lines, [c for c in TEXT_EXPORT_COLUMNS if c in keep])
     return cleaned.withColumn("record_date", strict_date("Date")).select(
         *[c for c in RECORD_COLUMNS if c != "file_order"]
@@ -101,13 +107,19 @@ def typed_records(raw: DataFrame) -> DataFrame:
 
 
 def with_file_order(records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Add ``file_order``, the 1-based rank by (Received_At, Source_File, Row_In_File)."""
-    return number_rows(records, FILE_ORDER_COLUMNS, "file_order", partitions).select(*RECORD_COLUMNS)
+    """Add ``file_order``, the 1-based rank by (Received_At, Source_File, Row_In_File).
+
+    Copies of a landed line are identical, landing time included, so any
+    copies still in ``records`` are dropped by the same range shuffle.
+    """
+    return number_rows(records, FILE_ORDER_COLUMNS, "file_order", partitions, distinct=True).select(
+        *RECORD_COLUMNS
+    )
 
 
 def scan_shift_records(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """R: typed landed records with file order, one row per landed line."""
-    return with_file_order(typed_records(read_landed(spark, path)), partitions)
+    """R: typed landed records with file order, one row per landed line (one shuffle)."""
+    return with_file_order(typed_records(read_landed(spark, path), distinct=False), partitions)
 
 
 # Reference SQL (DuckDB) for R, over a view named shift_records.
