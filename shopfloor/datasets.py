@@ -66,6 +66,14 @@ def approx_downtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return A.approx_downtime_quantiles(_wide(spark, tables_dir))
 
 
+def oee_loss_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.oee_loss_minutes(_wide(spark, tables_dir))
+
+
+def mtbf_mttr_by_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.mtbf_mttr_by_machine(_wide(spark, tables_dir))
+
+
 # Dashboard datasets over the stored star.
 
 def plant_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -271,3 +271,87 @@ def approx_downtime_quantiles(wide: DataFrame, accuracy: int = 10000) -> DataFra
             F.col("_q")[1].cast("double").alias("p90_min"),
         )
     )
+
+
+def oee_loss_minutes(wide: DataFrame) -> DataFrame:
+    """Per machine, planned minutes split into the three OEE losses and fully productive time.
+
+    Output is valued in minutes at theoretical speed: a unit takes
+    planned / theoretical-max minutes. Availability loss is planned minus
+    run time, speed loss is run time minus the ideal time of everything
+    made, quality loss is the ideal time of defective output (made but not
+    good), and the remainder is fully productive time; the four add up to
+    planned time. Rows without a positive maximum contribute no ideal time.
+    """
+    per_unit = F.try_divide(F.col("PLANNED_TIME_MIN").cast("double"), F.col("THEORETICAL_MAX_OUTPUT").cast("double"))
+    made = F.coalesce(F.col("ACTUAL_OUTPUT").cast("double") * per_unit, F.lit(0.0))
+    good = F.coalesce(F.col("GOOD_UNITS").cast("double") * per_unit, F.lit(0.0))
+    return (
+        wide.groupBy(*MACHINE)
+        .agg(
+            F.sum(F.col("PLANNED_TIME_MIN").cast("bigint")).alias("planned_min"),
+            F.sum(F.col("RUN_TIME_MIN").cast("bigint")).alias("_run"),
+            F.sum(made).alias("_made"),
+            F.sum(good).alias("fully_productive_min"),
+        )
+        .select(
+            *MACHINE, "planned_min",
+            (F.col("planned_min") - F.col("_run")).alias("availability_loss_min"),
+            (F.col("_run").cast("double") - F.col("_made")).alias("speed_loss_min"),
+            (F.col("_made") - F.col("fully_productive_min")).alias("quality_loss_min"),
+            "fully_productive_min",
+        )
+    )
+
+
+OEE_LOSS_MINUTES_SQL = f"""
+WITH {WIDE_ROWS_SQL},
+g AS (SELECT MACHINE_SK, MACHINE_NAME, CAST(SUM(PLANNED_TIME_MIN) AS BIGINT) AS planned_min,
+             CAST(SUM(RUN_TIME_MIN) AS BIGINT) AS run_min,
+             SUM(COALESCE(CAST(ACTUAL_OUTPUT AS DOUBLE) * (CAST(PLANNED_TIME_MIN AS DOUBLE)
+                 / CAST(NULLIF(THEORETICAL_MAX_OUTPUT, 0) AS DOUBLE)), 0.0)) AS made,
+             SUM(COALESCE(CAST(GOOD_UNITS AS DOUBLE) * (CAST(PLANNED_TIME_MIN AS DOUBLE)
+                 / CAST(NULLIF(THEORETICAL_MAX_OUTPUT, 0) AS DOUBLE)), 0.0)) AS good
+      FROM w GROUP BY MACHINE_SK, MACHINE_NAME)
+SELECT MACHINE_SK, MACHINE_NAME, planned_min, planned_min - run_min AS availability_loss_min,
+       CAST(run_min AS DOUBLE) - made AS speed_loss_min, made - good AS quality_loss_min,
+       good AS fully_productive_min
+FROM g
+"""
+
+
+def mtbf_mttr_by_machine(wide: DataFrame) -> DataFrame:
+    """Per machine and month: unplanned breakdowns, mean run time between them and mean repair time.
+
+    A breakdown is a record whose reason is in the Unplanned category.
+    mtbf_min = run minutes / breakdowns, mttr_min = breakdown downtime /
+    breakdowns; both null in a month without breakdowns.
+    """
+    unplanned = F.col("REASON_CATEGORY") == "Unplanned"
+    return (
+        wide.groupBy(*MACHINE, *MONTH)
+        .agg(
+            F.count_if(unplanned).alias("breakdowns"),
+            F.sum(F.col("RUN_TIME_MIN").cast("bigint")).alias("run_min"),
+            F.sum(F.when(unplanned, F.col("DOWNTIME_MIN").cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+            .alias("breakdown_min"),
+        )
+        .select(
+            *MACHINE, *MONTH, "breakdowns", "run_min", "breakdown_min",
+            M.ratio("run_min", "breakdowns").alias("mtbf_min"),
+            M.ratio("breakdown_min", "breakdowns").alias("mttr_min"),
+        )
+    )
+
+
+MTBF_MTTR_BY_MACHINE_SQL = f"""
+WITH {WIDE_ROWS_SQL},
+g AS (SELECT MACHINE_SK, MACHINE_NAME, YEAR_NUM, MONTH_NUM,
+             COUNT(*) FILTER (WHERE REASON_CATEGORY = 'Unplanned') AS breakdowns,
+             CAST(SUM(RUN_TIME_MIN) AS BIGINT) AS run_min,
+             CAST(SUM(CASE WHEN REASON_CATEGORY = 'Unplanned' THEN DOWNTIME_MIN ELSE 0 END) AS BIGINT) AS breakdown_min
+      FROM w GROUP BY MACHINE_SK, MACHINE_NAME, YEAR_NUM, MONTH_NUM)
+SELECT *, CAST(run_min AS DOUBLE) / CAST(NULLIF(breakdowns, 0) AS DOUBLE) AS mtbf_min,
+       CAST(breakdown_min AS DOUBLE) / CAST(NULLIF(breakdowns, 0) AS DOUBLE) AS mttr_min
+FROM g
+"""

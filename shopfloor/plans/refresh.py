@@ -80,3 +80,16 @@ def reporting_refresh(spark: SparkSession, star: Star, store_root: str, parallel
         counts = list(pool.map(publish, datasets.items()))
     store.commit(version, [name for name, _ in counts], note="reporting refresh")
     return spark.createDataFrame(counts, "dataset string, rows bigint")
+
+
+def _refresh_sql() -> str:
+    parts = []
+    for name in REPORTING_DATASETS:
+        module = A if hasattr(A, f"{name.upper()}_SQL") else D
+        sql = getattr(module, f"{name.upper()}_SQL")
+        parts.append(f"SELECT '{name}' AS dataset, COUNT(*) AS rows FROM ({sql}) AS d")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): the row count of every published dataset.
+REPORTING_REFRESH_SQL = _refresh_sql()
