@@ -25,9 +25,14 @@ SHIFT_ATTRS = ["SHIFT_SK", "SHIFT_NAME"]
 REASON_ATTRS = ["REASON_SK", "REASON_NAME", "REASON_CATEGORY"]
 
 
-def distinct_facts(fact: DataFrame) -> DataFrame:
-    """One row per FACT_SK; rows sharing a FACT_SK are identical copies."""
-    return fact.select(*FACT_COLUMNS).dropDuplicates(["FACT_SK"])
+def distinct_facts(fact: DataFrame, keys_unique: bool = False) -> DataFrame:
+    """One row per FACT_SK; rows sharing a FACT_SK are identical copies.
+
+    Copies can sit anywhere, so this is a shuffle on FACT_SK (of the columns
+    a query reads only). When the keys are known to be unique it is skipped.
+    """
+    fact = fact.select(*FACT_COLUMNS)
+    return fact if keys_unique else fact.dropDuplicates(["FACT_SK"])
 
 
 def wide_rows(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -41,7 +46,7 @@ def wide_rows(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> D
     machines = star.dim_machine.select(*MACHINE_ATTRS)
     fits = row_count_at_most(machines, max_broadcast_rows)
     return (
-        distinct_facts(star.fact_oee_daily)
+        distinct_facts(star.fact_oee_daily, star.fact_keys_unique)
         .join(F.broadcast(star.dim_date.select(*DATE_ATTRS)), "DATE_KEY")
         .join(lookup_side(machines, fits), "MACHINE_SK")
         .join(F.broadcast(star.dim_shift.select(*SHIFT_ATTRS)), "SHIFT_SK")

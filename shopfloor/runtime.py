@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that a job broadcasts to every task.
+# Largest lookup side, in rows, that a job broadcasts to every executor
+# (a machine row is well under 100 bytes, so this stays within tens of MB).
 # Beyond it the join is left to a shuffle (sort-merge or shuffle-hash, with
 # adaptive skew handling).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
