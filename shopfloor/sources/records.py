@@ -46,15 +46,21 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), EXPORT_FIELDS + LANDING_FIELDS)
 
 
-def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_landed_csv(spark: SparkSession, path: str, max_broadcast_rows: int = 500_000) -> DataFrame:
     """Headed CSV exports, read as text and bound by header name.
 
     Landing columns come from the files themselves: the file path, its
-    modification time, and the 1-based line of each record within its file
-    (the order of a file's splits, then the order inside a split).
+    modification time, and the 1-based line of each record within its file.
+    Lines are numbered within each input split and offset by the line counts
+    of the file's earlier splits, so a very large file is still read and
+    numbered by many tasks. The per-split counts (one row per split) are
+    broadcast when their number is within ``max_broadcast_rows``.
     """
-    raw = (
+    from shopfloor.runtime import lookup_side, row_count_at_most
+
+    tagged = (
         spark.read.option("header", True).option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .select(
             "*",
@@ -64,20 +70,27 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_pos"),
         )
     )
-    in_file = Window.partitionBy("Source_File").orderBy("_block", "_pos")
-    raw = raw.withColumn("Row_In_File", F.row_number().over(in_file).cast("bigint"))
-    typed = [(n, t) for n, t in EXPORT_FIELDS]
-    for name, _ in typed:
-        if name not in raw.columns:
-            raise ValueError(f"input lacks column: {name}")
-    texts = raw.select(
+    missing = [n for n, _ in EXPORT_FIELDS if n not in tagged.columns]
+    if missing:
+        raise ValueError(f"input lacks columns: {missing}")
+    earlier = Window.partitionBy("Source_File").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        tagged.groupBy("Source_File", "_block")
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0).cast("bigint")))
+        .select("Source_File", "_block", "_first", "_before")
+    )
+    splits = lookup_side(splits, row_count_at_most(splits, max_broadcast_rows))
+    numbered = tagged.join(splits, ["Source_File", "_block"]).withColumn(
+        "Row_In_File", (F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)).cast("bigint")
+    )
+    return numbered.select(
         *[
             (F.col(n) if isinstance(t, T.StringType) else null_if_token(F.col(n)).cast(t)).alias(n)
-            for n, t in typed
+            for n, t in EXPORT_FIELDS
         ],
         "Source_File", "Row_In_File", "Received_At",
     )
-    return texts
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
