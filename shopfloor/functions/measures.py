@@ -57,12 +57,6 @@ RECORDS = MeasureColumns(
 # The sums the OEE ratio reads.
 OEE_INPUTS = ["sum_planned", "sum_run", "sum_perf_num", "sum_perf_den", "sum_good", "sum_actual"]
 
-SUM_NAMES = [
-    "sum_planned", "sum_run", "sum_perf_num", "sum_perf_den", "sum_good",
-    "sum_actual", "sum_defective", "sum_downtime", "sum_unplanned", "sum_planned_stop",
-]
-
-
 def _long(name: str) -> Column:
     return F.col(name).cast("bigint")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import measures as M
 from shopfloor.operators.analytics import MACHINE, MONTH, grouped_sums
+from shopfloor.operators.numbering import number_rows
 from shopfloor.operators.wide import (
     AVAILABILITY_SQL, DEFECT_RATE_SQL, DOWNTIME_HOURS_SQL, OEE_SQL, OEE_SUMS_SQL,
     PERFORMANCE_SQL, QUALITY_SQL, UNPLANNED_SQL, WIDE_ROWS_SQL, slice_machines,
@@ -19,11 +20,6 @@ from shopfloor.operators.wide import (
 from shopfloor.schema import REASONS
 
 
-def _total_of(grouped: DataFrame, columns: list[str]) -> DataFrame:
-    """One row with the sum of each column over already aggregated rows."""
-    return grouped.agg(*[F.sum(c).alias(c) for c in columns])
-
-
 def plant_kpis(wide: DataFrame) -> DataFrame:
     """Plant OEE, availability, performance and quality over every reporting row."""
     return wide.agg(F.count(F.lit(1)).alias("rows"), *M.oee_sums()).select(
@@ -43,14 +39,20 @@ SELECT rows, {OEE_SQL} AS oee_pct, {AVAILABILITY_SQL} AS availability_pct,
 
 
 def machine_ranking(wide: DataFrame) -> DataFrame:
-    """Machines ordered by OEE with a traffic-light band; the window sees one row per machine."""
-    order = Window.orderBy(F.col("oee_pct").desc_nulls_last(), F.col("MACHINE_SK").asc())
-    return (
+    """Machines ordered by OEE (best first, nulls last, ties by key) with a traffic-light band.
+
+    The machine count grows with the plant, so positions come from the
+    distributed gap-free numbering rather than a single-task window.
+    """
+    machines = (
         grouped_sums(wide, MACHINE)
         .select(*MACHINE, M.oee_pct().alias("oee_pct"))
         .withColumn("band", M.oee_band("oee_pct"))
-        .withColumn("position", F.row_number().over(order))
+        .withColumn("_no_value", F.col("oee_pct").isNull())
+        .withColumn("_neg_oee", -F.col("oee_pct"))
     )
+    ranked = number_rows(machines, ["_no_value", "_neg_oee", "MACHINE_SK"], "position")
+    return ranked.select(*MACHINE, "oee_pct", "band", F.col("position").cast("int"))
 
 
 MACHINE_RANKING_SQL = f"""

@@ -47,18 +47,6 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def bounded_counts(frames: dict[str, DataFrame], limit: int) -> dict[str, int]:
-    """Row counts of several small frames in one job, each capped at limit + 1."""
-    parts = [
-        df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        for name, df in frames.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["name"]: r["n"] for r in union.collect()}
-
-
 def lookup_side(df: DataFrame, fits: bool) -> DataFrame:
     """Broadcast a lookup side whose row count was checked; else leave it to a shuffle join."""
     return F.broadcast(df) if fits else df
