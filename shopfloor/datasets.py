@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import analytics as A
+from shopfloor.operators import forecast as FC
 from shopfloor.operators import profiling as P
 from shopfloor.operators import records as REC
 from shopfloor.operators import reports as D
 from shopfloor.operators import star_build as T
 from shopfloor.operators import validation as V
 from shopfloor.operators.wide import wide_rows
+from shopfloor.plans import merge as MG
+from shopfloor.plans import refresh as RF
+from shopfloor.plans import reload as LD
 from shopfloor.sources import records as SRC
 from shopfloor.sources.star import read_star, table_path
 from shopfloor.sources.store import default_root
@@ -294,34 +298,25 @@ def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # session's warehouse folder (or ``store_root``) and never into ``tables_dir``.
 
 def star_full_reload(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    from shopfloor.plans.reload import star_full_reload as reload
-
     root = store_root or default_root(spark, "shopfloor_star")
-    return reload(spark, table_path(tables_dir, "shift_records"), root).report
+    return LD.star_full_reload(spark, table_path(tables_dir, "shift_records"), root).report
 
 
 def star_load_with_quarantine(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    from shopfloor.plans.reload import star_load_with_quarantine as load
-
     root = store_root or default_root(spark, "shopfloor_star_quarantine")
-    _, quarantine = load(spark, table_path(tables_dir, "shift_records"), root)
+    _, quarantine = LD.star_load_with_quarantine(spark, table_path(tables_dir, "shift_records"), root)
     return quarantine
 
 
 def star_incremental_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    from shopfloor.plans.merge import merged_fact_rows
-    from shopfloor.plans.merge import star_incremental_merge as merge
-
     root = store_root or default_root(spark, "shopfloor_star_merged")
-    result = merge(read_star(spark, tables_dir), _typed(spark, tables_dir), root)
-    return merged_fact_rows(result.star)
+    result = MG.star_incremental_merge(read_star(spark, tables_dir), _typed(spark, tables_dir), root)
+    return MG.merged_fact_rows(result.star)
 
 
 def reporting_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    from shopfloor.plans.refresh import reporting_refresh as refresh
-
     root = store_root or default_root(spark, "shopfloor_reports")
-    return refresh(spark, read_star(spark, tables_dir), root)
+    return RF.reporting_refresh(spark, read_star(spark, tables_dir), root)
 
 
 def approx_profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,6 +327,5 @@ def approx_profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFram
 
 def breakdown_risk_forecast(spark: SparkSession, tables_dir: str, half_life_days: float = 90.0,
                             prior_strength: float = 20.0) -> DataFrame:
-    from shopfloor.operators.forecast import breakdown_risk_forecast as forecast
-
-    return forecast(read_star(spark, tables_dir), _typed(spark, tables_dir), half_life_days, prior_strength)
+    return FC.breakdown_risk_forecast(read_star(spark, tables_dir), _typed(spark, tables_dir), half_life_days,
+                                      prior_strength)

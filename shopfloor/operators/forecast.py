@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.wide import distinct_facts
 from shopfloor.schema import REASONS, SHIFTS, UNPLANNED_CATEGORY
+from shopfloor.sources.star import Star
 
 HISTORY_KEY = ["record_date", "Machine_ID", "Shift"]
 UNPLANNED_REASONS = [name for _, name, cat, _ in REASONS if cat == UNPLANNED_CATEGORY]
 
 
-def star_history(star) -> DataFrame:
+def star_history(star: Star) -> DataFrame:
     """Stored fact rows as history candidates: key, machine type, breakdown flag and load order."""
     rows = (
         distinct_facts(star.fact_oee_daily)
@@ -64,7 +65,7 @@ def record_history(records: DataFrame) -> DataFrame:
     )
 
 
-def production_history(star, records: DataFrame) -> DataFrame:
+def production_history(star: Star, records: DataFrame) -> DataFrame:
     """One row per business key: the latest landed version, else the latest stored row.
 
     Both sources are unioned and resolved in a single aggregate per key, so
@@ -125,7 +126,7 @@ def breakdown_risk(history: DataFrame, half_life_days: float = 90.0, prior_stren
     )
 
 
-def breakdown_risk_forecast(star, records: DataFrame, half_life_days: float = 90.0,
+def breakdown_risk_forecast(star: Star, records: DataFrame, half_life_days: float = 90.0,
                             prior_strength: float = 20.0) -> DataFrame:
     """Risk per machine and shift from the stored star and the landed records."""
     return breakdown_risk(production_history(star, records), half_life_days, prior_strength)

@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.text import null_if_token
+from shopfloor.functions.text import null_if_token, sql_null_if_token
 from shopfloor.schema import (
     BUSINESS_KEY, DEFAULT_BOUNDS, EXPORT_COLUMNS, LINE_KEY, NO_DOWNTIME,
 )
+from shopfloor.sources.records import RECORDS_SQL
 
 CARDINALITY_COLUMNS = ["Machine_ID", "Shift", "Downtime_Reason"]
 DISTINCT_VALUE_COLUMNS = ["Shift", "Downtime_Reason"]
@@ -158,19 +159,11 @@ def profile_report(raw: DataFrame, records: DataFrame, bounds: dict | None = Non
     return _union([scalar, nulls, values])
 
 
-def _records_sql() -> str:
-    from shopfloor.sources.records import RECORDS_SQL
-
-    return RECORDS_SQL
-
-
 # Reference SQL (DuckDB) over the view shift_records.
-PROFILE_SHAPE_SQL = "WITH " + _records_sql() + f"SELECT COUNT(*) AS row_count, {len(EXPORT_COLUMNS)} AS column_count FROM r"
+PROFILE_SHAPE_SQL = "WITH " + RECORDS_SQL + f"SELECT COUNT(*) AS row_count, {len(EXPORT_COLUMNS)} AS column_count FROM r"
 
 
 def _profile_nulls_sql() -> str:
-    from shopfloor.functions.text import sql_null_if_token
-
     def missing(c):
         return f"({sql_null_if_token(c)}) IS NULL" if c in TEXT_COLUMNS else f"{c} IS NULL"
 
@@ -184,25 +177,25 @@ def _profile_nulls_sql() -> str:
 
 PROFILE_NULLS_SQL = _profile_nulls_sql()
 
-PROFILE_DUPLICATES_SQL = "WITH " + _records_sql() + """
+PROFILE_DUPLICATES_SQL = "WITH " + RECORDS_SQL + """
 SELECT COUNT(*) - COUNT(DISTINCT (Date, Machine_ID, Shift)) AS duplicate_rows FROM r
 """
 
-PROFILE_DATE_RANGE_SQL = "WITH " + _records_sql() + "SELECT MIN(Date) AS min_date, MAX(Date) AS max_date FROM r"
+PROFILE_DATE_RANGE_SQL = "WITH " + RECORDS_SQL + "SELECT MIN(Date) AS min_date, MAX(Date) AS max_date FROM r"
 
-PROFILE_CARDINALITY_SQL = "WITH " + _records_sql() + """
+PROFILE_CARDINALITY_SQL = "WITH " + RECORDS_SQL + """
 SELECT 'Machine_ID' AS column_name, COUNT(DISTINCT Machine_ID) AS distinct_count FROM r
 UNION ALL SELECT 'Shift', COUNT(DISTINCT Shift) FROM r
 UNION ALL SELECT 'Downtime_Reason', COUNT(DISTINCT Downtime_Reason) FROM r
 """
 
-PROFILE_DISTINCT_VALUES_SQL = "WITH " + _records_sql() + """
+PROFILE_DISTINCT_VALUES_SQL = "WITH " + RECORDS_SQL + """
 SELECT 'Shift' AS column_name, Shift AS value, MIN(file_order) AS first_seen, COUNT(*) AS rows FROM r GROUP BY Shift
 UNION ALL
 SELECT 'Downtime_Reason', Downtime_Reason, MIN(file_order), COUNT(*) FROM r GROUP BY Downtime_Reason
 """
 
-PROFILE_RANGES_SQL = "WITH " + _records_sql() + "SELECT column_name, low, high, violations, violations = 0 AS ok FROM (\n" + (
+PROFILE_RANGES_SQL = "WITH " + RECORDS_SQL + "SELECT column_name, low, high, violations, violations = 0 AS ok FROM (\n" + (
     "\nUNION ALL ".join(
         f"SELECT '{c}' AS column_name, {lo} AS low, {hi} AS high, "
         f"COUNT(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) AS violations FROM r"
@@ -210,7 +203,7 @@ PROFILE_RANGES_SQL = "WITH " + _records_sql() + "SELECT column_name, low, high,
     )
 ) + ")"
 
-PROFILE_NO_DOWNTIME_SQL = "WITH " + _records_sql() + """
+PROFILE_NO_DOWNTIME_SQL = "WITH " + RECORDS_SQL + """
 SELECT COUNT(*) FILTER (WHERE Downtime_Reason = 'No Downtime') AS no_downtime_rows,
        COUNT(*) FILTER (WHERE Downtime_Reason = 'No Downtime' AND Downtime_Min IS NOT NULL AND Downtime_Min <> 0)
          AS contradicting_rows
