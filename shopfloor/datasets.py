@@ -219,6 +219,16 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SRC.typed_records(_raw(spark, tables_dir))
 
 
+def _as_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records with copies of landed lines left in.
+
+    Copies are identical rows, so jobs whose result a copy cannot change
+    (latest or first version by file order, distinct values, sketches) read
+    this and skip the de-duplication shuffle.
+    """
+    return SRC.typed_records(_raw(spark, tables_dir), distinct=False)
+
+
 def _numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R with file order."""
     return SRC.scan_shift_records(spark, table_path(tables_dir, "shift_records"))
@@ -236,12 +246,12 @@ def dedupe_first_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_dim_machine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The machine dimension built from the records."""
-    return T.build_dim_machine(_typed(spark, tables_dir))
+    return T.build_dim_machine(_as_landed(spark, tables_dir))
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension built from the records' valid dates."""
-    return T.build_dim_date(_typed(spark, tables_dir))
+    return T.build_dim_date(_as_landed(spark, tables_dir))
 
 
 def build_fact_oee(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +272,7 @@ def record_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def machine_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Machines whose records disagree on name, type or maximum."""
-    return REC.machine_attribute_conflicts(_typed(spark, tables_dir))
+    return REC.machine_attribute_conflicts(_as_landed(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, limit_days: int = 14) -> DataFrame:
@@ -272,12 +282,12 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, limit_days: int =
 
 def plant_oee_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OEE per plant straight from the current landed records."""
-    return REC.plant_oee_from_records(_typed(spark, tables_dir))
+    return REC.plant_oee_from_records(_as_landed(spark, tables_dir))
 
 
 def records_vs_star_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which current records match, differ from or are missing in the stored fact."""
-    return REC.records_vs_star_reconciliation(_typed(spark, tables_dir), read_star(spark, tables_dir))
+    return REC.records_vs_star_reconciliation(_as_landed(spark, tables_dir), read_star(spark, tables_dir))
 
 
 # Checks on the stored star.
@@ -371,7 +381,7 @@ def star_load_with_quarantine(spark: SparkSession, tables_dir: str, store_root:
 def star_incremental_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the landed records into the stored star; returns the merged fact rows."""
     root = store_root or default_root(spark, "shopfloor_star_merged")
-    result = MG.star_incremental_merge(read_star(spark, tables_dir), _typed(spark, tables_dir), root)
+    result = MG.star_incremental_merge(read_star(spark, tables_dir), _as_landed(spark, tables_dir), root)
     return MG.merged_fact_rows(result.star)
 
 
@@ -391,5 +401,5 @@ def approx_profile_cardinality(spark: SparkSession, tables_dir: str) -> DataFram
 def breakdown_risk_forecast(spark: SparkSession, tables_dir: str, half_life_days: float = 90.0,
                             prior_strength: float = 20.0) -> DataFrame:
     """Chance of an unplanned breakdown in each machine's next shift of each kind."""
-    return FC.breakdown_risk_forecast(read_star(spark, tables_dir), _typed(spark, tables_dir), half_life_days,
+    return FC.breakdown_risk_forecast(read_star(spark, tables_dir), _as_landed(spark, tables_dir), half_life_days,
                                       prior_strength)
