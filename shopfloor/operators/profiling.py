@@ -44,13 +44,19 @@ def _is_missing(name: str) -> Column:
 def profile_nulls(raw: DataFrame) -> DataFrame:
     """Null count per export column after null tokens, one row per column plus ALL.
 
-    Only the line key and one flag per column cross the de-duplication
-    shuffle, never the free-text notes themselves.
+    Only the line key and one integer crossing the de-duplication shuffle:
+    bit i is set when export column i is missing, so the free-text notes and
+    sixteen other columns never travel.
     """
-    flags = raw.select(
-        *LINE_KEY, *[_is_missing(c).cast("int").alias(c) for c in EXPORT_COLUMNS]
-    ).dropDuplicates(LINE_KEY)
-    sums = flags.agg(*[F.sum(c).cast("bigint").alias(c) for c in EXPORT_COLUMNS])
+    mask = reduce(
+        lambda a, b: a + b,
+        [F.when(_is_missing(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(EXPORT_COLUMNS)],
+    )
+    lines = raw.select(*LINE_KEY, mask.alias("_missing")).dropDuplicates(LINE_KEY)
+    sums = lines.agg(*[
+        F.count_if(F.col("_missing").bitwiseAND(F.lit(1 << i)) != 0).cast("bigint").alias(c)
+        for i, c in enumerate(EXPORT_COLUMNS)
+    ])
     per_column = sums.unpivot([], EXPORT_COLUMNS, "column_name", "null_count")
     total = sums.select(
         F.lit("ALL").alias("column_name"),
