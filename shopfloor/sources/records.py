@@ -93,7 +93,12 @@ def read_landed_csv(spark: SparkSession, path: str, max_broadcast_rows: int = 50
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per landed line (Source_File, Row_In_File); copies are identical."""
+    """One row per landed line (Source_File, Row_In_File); copies are identical.
+
+    Keyed on the line, so a job that reads few columns shuffles only those.
+    A job that keeps every column is better served by a plain ``distinct``,
+    which Spark runs as a hash aggregate.
+    """
     return raw.dropDuplicates(LINE_KEY)
 
 
