@@ -130,22 +130,27 @@ def _sets(documents: DataFrame, owners: DataFrame, words: int) -> DataFrame:
     fits = row_count_at_most(owners, BROADCAST_NODES)
     texts = documents.select(row_key().alias("row"), F.col("text").cast("binary").alias("text"))
     rows = texts.join(lookup_side(owners, fits), "row").select("node", "text")
-    return rows.mapInPandas(read, "node long, n long, sketch array<long>, members array<long>").dropDuplicates(["node"])
+    return rows.mapInPandas(read, "node long, n long, sketch array<long>, members array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
     def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns]).distinct()
 
     total = F.col("n_a") + F.col("n_b")
     apart = reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
     near = pairs.join(side("a", "n", "sketch"), "a").join(side("b", "n", "sketch"), "b")
     near = near.where((100 + percent) * apart <= (100 - percent) * total).where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    near = near.select("a", "b", "n_a", "n_b").join(side("a", "members"), "a").join(side("b", "members"), "b")
+    near = materialize(near.select("a", "b", "n_a", "n_b"))
+    ends = near.select("*", F.explode(F.array("a", "b")).alias("node"))
+    members = sets.select("node", "members").join(lookup_side(ends, row_count_at_most(ends, BROADCAST_NODES)), "node")
+    both = members.groupBy("a", "b", "n_a", "n_b").agg(
+        *[F.first(F.when(F.col("node") == F.col(x), F.col("members")), ignorenulls=True).alias(f"members_{x}") for x in ("a", "b")]
+    )
     shared = F.size(F.array_intersect("members_a", "members_b"))
-    return near.where(100 * shared >= percent * (total - shared)).select("a", "b")
+    return both.where(100 * shared >= percent * (total - shared)).select("a", "b")
 
 
 def _ordered(a: Column, b: Column) -> list[Column]:
