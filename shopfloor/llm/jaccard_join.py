@@ -133,16 +133,21 @@ def _sets(documents: DataFrame, owners: DataFrame, words: int) -> DataFrame:
     return rows.mapInPandas(read, "node long, n long, sketch array<long>, members array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}")).distinct()
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns]).distinct()
 
-    total = F.col("n_a") + F.col("n_b")
+def _may_be_similar(percent: int) -> Column:
+    """False for pairs that their sizes or the Hamming distance of their sketches rule out."""
     apart = reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
-    near = pairs.join(side("a", "n", "sketch"), "a").join(side("b", "n", "sketch"), "b")
-    near = near.where((100 + percent) * apart <= (100 - percent) * total).where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    total = F.col("n_a") + F.col("n_b")
+    near = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_be_similar(percent))
     near = materialize(near.select("a", "b", "n_a", "n_b"))
     ends = near.select("*", F.explode(F.array("a", "b")).alias("node"))
     members = sets.select("node", "members").join(lookup_side(ends, row_count_at_most(ends, BROADCAST_NODES)), "node")
@@ -189,8 +194,11 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS)
             pairs = near.select(*_ordered(F.col("node"), F.col("other"))).distinct()
         else:
-            other = grouped.select("key", F.col("node").alias("b"), F.col("component").alias("c"))
-            pairs = grouped.join(other, "key").where("node < b and component <> c").select(F.col("node").alias("a"), "b").distinct()
+            # The bounds are part of the join, so pairs that they rule out are never rows.
+            left = grouped.withColumnRenamed("node", "a").join(_side(sets, "a"), "a")
+            right = grouped.select("key", F.col("node").alias("b"), F.col("component").alias("c")).join(_side(sets, "b"), "b")
+            between = (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & (F.col("component") != F.col("c"))
+            pairs = left.join(right, between & _may_be_similar(percent)).select("a", "b").distinct()
         pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             continue
