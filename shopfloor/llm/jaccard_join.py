@@ -104,14 +104,16 @@ def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            rows = []
+            sizes, nodes, keys = [], [], []
             for members in text_sets([(t or b"").lower() for t in batch["text"]], words):
                 node = int(mix(np.add.reduce(mix(members), keepdims=True) + np.uint64(len(members))).view(np.int64)[0]) if len(members) else None
                 new = node is not None and node not in seen
                 seen.add(node)
-                rows.append((len(members), node, set_keys(members, bands, percent).view(np.int64) if new else []))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "keys"], index=batch.index).astype({"node": "Int64"})
-            yield pd.concat([batch[["doc_id", "text_hash"]], out], axis=1)
+                sizes.append(len(members))
+                nodes.append(node)
+                keys.append(set_keys(members, bands, percent).view(np.int64) if new else [])
+            # An explicit type: next to nulls, pandas would turn the 64-bit hashes into floats.
+            yield batch[["doc_id", "text_hash"]].assign(n_shingles=sizes, node=pd.array(nodes, dtype="Int64"), keys=keys)
 
     rows = documents.select(row_key().alias("row"), F.col("text").cast("binary").alias("text")).select("row.*", "text")
     return rows.mapInPandas(hashed, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>")
