@@ -368,7 +368,10 @@ def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def star_full_reload(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Full reload of the star from the landed records; returns the gate or validation rows."""
     root = store_root or default_root(spark, "shopfloor_star")
-    return LD.star_full_reload(spark, table_path(tables_dir, "shift_records"), root).report
+    try:
+        return LD.star_full_reload(spark, table_path(tables_dir, "shift_records"), root).report
+    except LD.LoadRejected as rejected:
+        return rejected.report
 
 
 def star_load_with_quarantine(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.wide import distinct_facts
+from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, materialize, row_count_at_most
 from shopfloor.schema import REASONS, SHIFTS, UNPLANNED_CATEGORY
 from shopfloor.sources.star import Star
 
@@ -78,36 +79,26 @@ def production_history(star: Star, records: DataFrame) -> DataFrame:
     )
 
 
-# Weights grow by 2 ** (days since this date / half-life) and are rescaled
-# per machine afterwards, so no per-machine reference date is needed up front.
-_EPOCH = "2000-01-01"
-
-
 def breakdown_risk(history: DataFrame, half_life_days: float = 90.0, prior_strength: float = 20.0) -> DataFrame:
     """Chance of an unplanned breakdown in each machine's next shift of each kind.
 
-    One aggregate per (machine, shift) over the history; machine reference
-    dates, rescaling and type priors then work on those small rows only.
+    A shift's weight halves with every ``half_life_days`` of age, counted from
+    the machine's latest day, so no weight exceeds 1. Priors work on the small
+    per-shift rows only.
     """
-    h = F.lit(float(half_life_days))
-    grow = F.pow(F.lit(2.0), F.datediff(F.col("record_date"), F.lit(_EPOCH).cast("date")).cast("double") / h)
-    y = F.col("breakdown").cast("double")
-    per_shift = history.groupBy("Machine_ID", "Shift").agg(
+    history = materialize(history)
+    latest = history.groupBy("Machine_ID").agg(F.max("record_date").alias("as_of_date"))
+    aged = history.join(lookup_side(latest, row_count_at_most(latest, DEFAULT_BROADCAST_ROWS)), "Machine_ID")
+    age = F.datediff("as_of_date", "record_date").cast("double")
+    weight = F.pow(F.lit(2.0), -age / F.lit(float(half_life_days)))
+    weighted = aged.groupBy("Machine_ID", "Shift", "as_of_date").agg(
         F.count(F.lit(1)).alias("shifts_observed"),
         F.sum(F.col("breakdown").cast("bigint")).alias("breakdowns"),
         F.max(F.when(F.col("breakdown"), F.col("record_date"))).alias("last_breakdown_date"),
-        F.max("record_date").alias("_last_day"),
-        F.sum(grow * y).alias("_gb"),
-        F.sum(grow).alias("_gn"),
+        F.sum(weight * F.col("breakdown").cast("double")).alias("_wb"),
+        F.sum(weight).alias("_wn"),
         F.max_by("Machine_Type", "record_date").alias("Machine_Type"),
     )
-    by_machine = Window.partitionBy("Machine_ID")
-    scale = F.pow(F.lit(2.0), F.datediff(F.col("as_of_date"), F.lit(_EPOCH).cast("date")).cast("double") / h)
-    weighted = (
-        per_shift.withColumn("as_of_date", F.max("_last_day").over(by_machine))
-        .withColumn("_wb", F.col("_gb") / scale)
-        .withColumn("_wn", F.col("_gn") / scale)
-    )
     # The prior is a window over the per-shift rows, not a second aggregate
     # joined back, so the history is read once.
     by_type = Window.partitionBy("Machine_Type", "Shift")

@@ -15,6 +15,9 @@ no global numbering.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,8 +50,33 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), EXPORT_FIELDS + LANDING_FIELDS)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under a path, grouped by their header line.
+
+    Spark applies the first file's header to all files it reads together, so
+    only files with the same header may be read together.
+    """
+    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        groups.setdefault(row["header"].rstrip("\r"), []).append(unquote(row["file"]))
+    return list(groups.values())
+
+
 def read_landed_csv(spark: SparkSession, path: str, max_broadcast_rows: int = 500_000) -> DataFrame:
-    """Headed CSV exports, read as text and bound by header name.
+    """Headed CSV exports, each bound by the names in its own header.
+
+    Files may order their columns differently. Quoted fields may hold commas
+    and doubled quotes. See ``_read_same_header`` for the landing columns.
+    """
+    groups = _files_by_header(spark, path) or [[path]]
+    return reduce(DataFrame.unionByName, [_read_same_header(spark, files, max_broadcast_rows) for files in groups])
+
+
+def _read_same_header(spark: SparkSession, files: list[str], max_broadcast_rows: int) -> DataFrame:
+    """CSV files of one header as landed records, read as text.
 
     Landing columns come from the files themselves: the file path, its
     modification time, and the 1-based line of each record within its file.
@@ -59,8 +87,8 @@ def read_landed_csv(spark: SparkSession, path: str, max_broadcast_rows: int = 50
     """
     tagged = (
         spark.read.option("header", True).option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(files)
         .select(
             "*",
             F.col("_metadata.file_path").alias("Source_File"),

@@ -64,3 +64,12 @@ def test_forecast_beats_the_plant_rate_on_held_out_shifts(spark):
     ranked = sorted({m for m, _ in risk}, key=lambda m: risk[(m, "Morning")])
     assert ranked[0] in ("M0", "M1") and ranked[-1] in ("M6", "M7")
     assert all(0 <= v <= 1 and not math.isnan(v) for v in risk.values())
+
+
+def test_risks_stay_finite_for_short_half_lives_and_far_dates(spark):
+    rows = [("A", "Morning", "2024-01-05", "Welding", True), ("A", "Morning", "2924-01-05", "Welding", False),
+            ("B", "Morning", "2024-01-06", "Welding", False)]
+    history = spark.createDataFrame(rows, "Machine_ID string, Shift string, d string, Machine_Type string, breakdown boolean")
+    history = history.withColumn("record_date", F.to_date("d"))
+    risks = [r["risk_pct"] for r in breakdown_risk(history, half_life_days=7.0).collect()]
+    assert len(risks) == 2 and all(0 <= r <= 100 for r in risks)
