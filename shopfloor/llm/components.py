@@ -14,9 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round hangs each node's larger neighbours, then its smaller ones, on
     the smallest node around it. The number of links never grows, a busy node
     is only ever aggregated, and rounds grow with the logarithm of the size.
+    They end when the links stay as they are, told by their number and the sum
+    of their hashes.
     """
+
+    def digest(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
+    before = digest(links)
+    while before[0]:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -24,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         small = materialize(small.where("a <> b").distinct())
-        if small.exceptAll(links).isEmpty() and links.exceptAll(small).isEmpty():
+        links, last, before = small, before, digest(small)
+        if before == last:
             break
-        links = small
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

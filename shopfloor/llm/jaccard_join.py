@@ -10,9 +10,10 @@ least one part agrees (pigeonhole), and a join on parts finds every such pair.
 Sets that are equal count as one node. Candidates pass a second bound, the
 Hamming distance of short bit sketches, and are then verified on the sets
 themselves. Links serve to find groups, so a pair whose ends are already
-connected needs no test: first each node is tested with a few neighbours under
-its keys, which connects the bulk of every group at a cost linear in its size,
-and then all candidate pairs between different groups are tested.
+connected needs no test. First each node is tested with a few hubs, one for
+each key, which connects the bulk of every group at a cost linear in its size.
+Then the candidate pairs between different groups are tested, each group's
+closest first, until none is left.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -34,9 +35,15 @@ from shopfloor.llm.rows import free_name, row_key
 from shopfloor.runtime import lookup_side, materialize, row_count_at_most
 
 SKETCH_LONGS = 16
-NEIGHBOUR_ROUNDS = 3
-NEIGHBOURS = 2
+# Turns in which nodes are tested with hubs only, and hubs for each node.
+HUB_TURNS = 1
+HUBS = 3
+# Turns in which each group's closest pair is tested, before all that are left.
+CLOSEST_TURNS = 2
+# Broadcasts stay within some 40 MB: ids, sketches of 128 bytes, and set members of 8 bytes.
 BROADCAST_NODES = 500_000
+BROADCAST_SKETCHES = 250_000
+BROADCAST_MEMBERS = 4_000_000
 
 
 def size_bands(percent: int, top: int = 1 << 40) -> list[int]:
@@ -135,33 +142,67 @@ def _sets(documents: DataFrame, owners: DataFrame, words: int) -> DataFrame:
     return rows.mapInPandas(read, "node long, n long, sketch array<long>, members array<long>")
 
 
-def _side(sets: DataFrame, name: str) -> DataFrame:
-    return sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}")).distinct()
-
-
-def _may_be_similar(percent: int) -> Column:
-    """False for pairs that their sizes or the Hamming distance of their sketches rule out."""
+def _sketch_tested(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) with set sizes and the distance ``apart`` of their sketches, less those that these rule out."""
+    fits = row_count_at_most(sketches, BROADCAST_SKETCHES)
+    for x in ("a", "b"):
+        side = sketches.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+        pairs = pairs.join(lookup_side(side, fits), x)
     apart = reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return sizes & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    total = F.col("n_a") + F.col("n_b")
-    near = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_may_be_similar(percent))
-    near = materialize(near.select("a", "b", "n_a", "n_b"))
-    ends = near.select("*", F.explode(F.array("a", "b")).alias("node"))
-    members = sets.select("node", "members").join(lookup_side(ends, row_count_at_most(ends, BROADCAST_NODES)), "node")
-    both = members.groupBy("a", "b", "n_a", "n_b").agg(
-        *[F.first(F.when(F.col("node") == F.col(x), F.col("members")), ignorenulls=True).alias(f"members_{x}") for x in ("a", "b")]
-    )
-    shared = F.size(F.array_intersect("members_a", "members_b"))
+    pairs = pairs.where(sizes).withColumn("apart", apart).drop("sketch_a", "sketch_b")
+    return pairs.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
+def _similar(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    If the sets of all nodes in ``near`` are small together, they are broadcast;
+    otherwise both sets of each pair are brought together by a shuffle.
+    """
+    near = near.select("a", "b", "n_a", "n_b")
+    nodes = near.select(F.col("a").alias("node"), F.col("n_a").alias("n")).union(near.select("b", "n_b")).distinct()
+    if (nodes.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_MEMBERS:
+        wanted = sets.select("node", "members").join(F.broadcast(nodes.select("node")), "node", "left_semi").dropDuplicates(["node"])
+        both = near
+        for x in ("a", "b"):
+            both = both.join(F.broadcast(wanted.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}"))), x)
+    else:
+        ends = near.select("*", F.explode(F.array("a", "b")).alias("node"))
+        members = sets.select("node", "members").join(lookup_side(ends, row_count_at_most(ends, BROADCAST_NODES)), "node")
+        both = members.groupBy("a", "b", "n_a", "n_b").agg(
+            *[F.first(F.when(F.col("node") == F.col(x), F.col("members")), ignorenulls=True).alias(f"members_{x}") for x in ("a", "b")]
+        )
+    total, shared = F.col("n_a") + F.col("n_b"), F.size(F.array_intersect("members_a", "members_b"))
     return both.where(100 * shared >= percent * (total - shared)).select("a", "b")
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _hub_pairs(grouped: DataFrame, turn: int) -> DataFrame:
+    """Each node (b) with the few hubs (a) that share most keys with it; every key has one hub for each turn."""
+    hub = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("hub")
+    near = grouped.join(grouped.groupBy("key").agg(hub), "key").where("hub.component <> component")
+    near = near.groupBy(F.col("hub.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
+    best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    return near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= HUBS).select("a", "b")
+
+
+def _pairs_between_groups(grouped: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share a key but not a component, with their components; once for each such key.
+
+    The test inside the join is short, as most pairs end there: sizes, and the
+    distance of sketches folded to a quarter.
+    """
+    folded = [reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[i] for i in range(k, SKETCH_LONGS, 4)]).alias(f"s{k}") for k in range(4)]
+    folded = materialize(sketches.select("node", F.col("n").cast("double").alias("n"), *folded))
+    rows = grouped.join(lookup_side(folded, row_count_at_most(folded, BROADCAST_NODES)), "node")
+    left, right = (
+        rows.select("key", F.col("node").alias(x), F.col("component").alias(f"group_{x}"), F.col("n").alias(f"size_{x}"), *[F.col(f"s{k}").alias(f"s{k}_{x}") for k in range(4)])
+        for x in ("a", "b")
+    )
+    apart = reduce(add, [F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(4)])
+    near = (100.0 + percent) * apart <= (100.0 - percent) * (F.col("size_a") + F.col("size_b"))
+    between = (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & near
+    return left.join(right, between).select("a", "b", "group_a", "group_b")
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -180,32 +221,32 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     owners = hashed.join(keyed.select("node").distinct(), "node", "left_semi").groupBy("node")
     owners = owners.agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     sets = materialize(_sets(documents, owners, words))
+    sketches = materialize(sets.select("node", "n", "sketch").dropDuplicates(["node"]))
 
     links = keyed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    groups = connected_components(links)
+    groups = keyed.select("node", F.col("node").alias("component")).limit(0)
     tested = links
-    for turn in range(NEIGHBOUR_ROUNDS + 1):
+    turn = 0
+    while True:
         grouped = keyed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        grouped = grouped.withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
-        grouped = materialize(grouped.where("low < high").drop("low", "high"))
-        if turn < NEIGHBOUR_ROUNDS:
-            order = by_key.orderBy(F.xxhash64("node", F.lit(turn)))
-            near = grouped.withColumn("other", F.lag("node").over(order)).withColumn("c", F.lag("component").over(order))
-            near = near.where("c <> component").groupBy("node", "other").agg(F.count("*").alias("shared"))
-            best = Window.partitionBy("node").orderBy(F.desc("shared"), "other")
-            near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS)
-            pairs = near.select(*_ordered(F.col("node"), F.col("other"))).distinct()
+        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        grouped = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
+        if turn < HUB_TURNS:
+            near = _sketch_tested(_hub_pairs(grouped, turn).join(tested, ["a", "b"], "left_anti"), sketches, percent)
         else:
-            # The bounds are part of the join, so pairs that they rule out are never rows.
-            left = grouped.withColumnRenamed("node", "a").join(_side(sets, "a"), "a")
-            right = grouped.select("key", F.col("node").alias("b"), F.col("component").alias("c")).join(_side(sets, "b"), "b")
-            between = (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & (F.col("component") != F.col("c"))
-            pairs = left.join(right, between & _may_be_similar(percent)).select("a", "b").distinct()
-        pairs = materialize(pairs.join(tested, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
+            near = _sketch_tested(_pairs_between_groups(grouped, sketches, percent), sketches, percent).join(tested, ["a", "b"], "left_anti")
+            if turn < HUB_TURNS + CLOSEST_TURNS:
+                closest = F.min_by(F.struct("a", "b", "n_a", "n_b"), F.struct("apart", "a", "b")).alias("pair")
+                near = near.withColumn("group", F.explode(F.array("group_a", "group_b")))
+                near = near.groupBy("group").agg(closest).select("pair.*")
+        near = materialize(near.select("a", "b", "n_a", "n_b").distinct())
+        turn += 1
+        if near.isEmpty():
+            if turn > HUB_TURNS:
+                break
             continue
-        tested = tested.union(pairs)
-        links = materialize(links.union(_similar(pairs, sets, percent)))
+        tested = tested.union(near.select("a", "b")).union(near.select("b", "a"))
+        links = materialize(links.union(_similar(near, sets, percent)))
         groups = connected_components(links)
 
     named = hashed.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -33,9 +33,9 @@ def texts():
     passage, original = prose(30), prose(120).split(" ")
     out = [prose(rng.randint(1, 150)) for _ in range(40)]
     out += [f"{prose(20)}\n{passage}\n{prose(20)}" for _ in range(12)]
-    for _ in range(25):
+    for i in range(40):
         changed = list(original)
-        for _ in range(3):
+        for _ in range(i % 4):
             changed[rng.randrange(120)] = rng.choice(WORDS)
         out.append(" ".join(changed))
     out += [out[3]] * 4 + ["", None, "  \n ", "one", "ONE", "one two three", "aaaa " * 200, None, "é" * 60, "é" * 61, prose(5000)]
