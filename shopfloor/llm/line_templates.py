@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.rows import free_name, row_key
-from shopfloor.runtime import materialize
+from shopfloor.runtime import lookup_side, materialize, row_count_at_most
 
 VARIABLE = "<*>"
 LEADING_TOKENS = 3
 # Shorter lines recur by chance and are left alone.
 MIN_TOKENS = 3
+# Hashes of leaves, or of their constants, that are broadcast at most (tens of MB).
+BROADCAST_LEAVES = 1_000_000
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
@@ -34,9 +36,12 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     docs = documents.select(row_key().alias("row"), lines.alias("lines"))
     signature = F.array_min(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
-    rows = docs.select("row", signature.alias("signature"), F.posexplode("lines").alias("line", "text"))
-    masked = F.regexp_replace("text", r"[^\s]*\d[^\s]*", VARIABLE)
-    rows = rows.select("row", "signature", "line", F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ").alias("tokens"))
+    # Parsed below the generator, so that each line is parsed once however often its tokens are used. Each token is
+    # tried once from its start; a pattern free to start anywhere is quadratic in long tokens.
+    tokens = F.transform(
+        "lines", lambda x: F.array_remove(F.split(F.regexp_replace(x, r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE), r"\s+"), "")
+    )
+    rows = docs.select("row", signature.alias("signature"), F.posexplode(tokens).alias("line", "tokens"))
     rows = rows.where(F.size("tokens") >= MIN_TOKENS)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
     return rows.withColumn("leaf", leaf)
@@ -52,16 +57,13 @@ def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
 def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_percent: int = 80) -> DataFrame:
     """(row, line, template) of every line whose template recurs across documents."""
     lines = parsed_lines(documents)
-    leaves = _recurring(lines, "leaf", min_documents).select("leaf")
-    candidates = materialize(lines.join(leaves, "leaf"))
+    leaves = materialize(_recurring(lines, "leaf", min_documents).select("leaf"))
+    candidates = materialize(lines.join(lookup_side(leaves, row_count_at_most(leaves, BROADCAST_LEAVES)), "leaf"))
     fields = candidates.select("leaf", F.posexplode("tokens").alias("place", "token"))
-    constants = (
-        fields.groupBy("leaf", "place", "token")
-        .count()
-        .where(F.col("count") >= min_documents)
-        .groupBy("leaf")
-        .agg(F.collect_set(F.xxhash64("place", "token")).alias("constants"))
-    )
+    frequent = fields.groupBy("leaf", "place", "token").count().where(F.col("count") >= min_documents)
+    frequent = materialize(frequent.select("leaf", F.xxhash64("place", "token").alias("constant")))
+    fits = row_count_at_most(frequent, BROADCAST_LEAVES)
+    constants = lookup_side(frequent.groupBy("leaf").agg(F.collect_set("constant").alias("constants")), fits)
     fixed = F.transform(
         "tokens", lambda t, i: F.when(F.array_contains("constants", F.xxhash64(i, t)), t).otherwise(F.lit(VARIABLE))
     )
