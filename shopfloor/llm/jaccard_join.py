@@ -36,10 +36,10 @@ from shopfloor.runtime import lookup_side, materialize, row_count_at_most
 
 SKETCH_LONGS = 16
 # Turns in which nodes are tested with hubs only, and hubs for each node.
-HUB_TURNS = 1
-HUBS = 3
+HUB_TURNS = 3
+HUBS = 2
 # Turns in which each group's closest pair is tested, before all that are left.
-CLOSEST_TURNS = 2
+CLOSEST_TURNS = 4
 # Broadcasts stay within some 40 MB: ids, sketches of 128 bytes, and set members of 8 bytes.
 BROADCAST_NODES = 500_000
 BROADCAST_SKETCHES = 250_000
