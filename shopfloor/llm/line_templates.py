@@ -8,16 +8,16 @@ lines that differ only in such fields share one template. A template that
 recurs across documents is boilerplate, and its lines are dropped.
 
 A whole document that was copied many times is not boilerplate: near-duplicate
-removal keeps one copy of it. Such copies are told apart by an opening
-signature (the smallest line hash of a document), which copies share and
-documents that merely contain the same line do not.
+removal keeps one copy of it. Such copies are told by signatures of the rest of
+the document (the smallest hashes of its other lines, in several orders), which
+copies share and documents that merely contain the same line do not.
 
 All steps are DataFrame functions; hot lines collapse in partial aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.rows import free_name, row_key
@@ -29,35 +29,58 @@ LEADING_TOKENS = 3
 MIN_TOKENS = 3
 # Hashes of leaves, or of their constants, that are broadcast at most (tens of MB).
 BROADCAST_LEAVES = 1_000_000
+# Each mask puts line hashes in another order. Another line that recurs as well may come first in one, hardly in all.
+ORDERS = (0, 1 << 62, -1 << 63, -1 << 62)
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """One row for each line of enough tokens: row, line number, tokens, leaf and the document's signature."""
+    """One row for each line of enough tokens: row, line number, tokens, leaf and the signatures of the document's other lines."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     docs = documents.select(row_key().alias("row"), lines.alias("lines"))
-    signature = F.array_min(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
+    hashes = F.transform("lines", lambda x: F.when(F.trim(x) != "", F.xxhash64(x)))
+    distinct = F.array_compact(F.array_distinct(hashes))
+
+    def first(mask: int) -> Column:
+        return F.slice(F.sort_array(F.transform(distinct, lambda h: h.bitwiseXOR(F.lit(mask)))), 1, 2)
+
+    first_two = F.array(*[first(m) for m in ORDERS])
     # Parsed below the generator, so that each line is parsed once however often its tokens are used. Each token is
     # tried once from its start; a pattern free to start anywhere is quadratic in long tokens.
     tokens = F.transform(
         "lines", lambda x: F.array_remove(F.split(F.regexp_replace(x, r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE), r"\s+"), "")
     )
-    rows = docs.select("row", signature.alias("signature"), F.posexplode(tokens).alias("line", "tokens"))
+    rows = docs.select("row", hashes.alias("hashes"), first_two.alias("first_two"), F.posexplode(tokens).alias("line", "tokens"))
     rows = rows.where(F.size("tokens") >= MIN_TOKENS)
+    own = F.get("hashes", F.col("line"))
+    others = [
+        F.when(F.get(two, F.lit(0)) == own.bitwiseXOR(F.lit(m)), F.get(two, F.lit(1))).otherwise(F.get(two, F.lit(0)))
+        for m, two in ((m, F.col("first_two")[i]) for i, m in enumerate(ORDERS))
+    ]
+    rows = rows.select("row", "line", "tokens", F.array(*others).alias("signatures"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
     return rows.withColumn("leaf", leaf)
 
 
-def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
-    """Keys found in enough documents that differ by their signature, and not mainly in copies."""
-    by_signature = lines.groupBy(key, "signature").agg(F.count("*").alias("n"))
-    counts = by_signature.groupBy(key).agg(F.count("*").alias("signatures"), F.sum("n").alias("lines"))
-    return counts.where(F.col("signatures") >= min_documents)
+def _recurring_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Leaves found in enough different texts."""
+    texts = lines.groupBy("leaf", "row.text_hash").agg(F.lit(1).alias("one"))
+    return texts.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+
+
+def _recurring_templates(parsed: DataFrame, min_documents: int) -> DataFrame:
+    """Templates found in enough different texts, of which most differ in their other lines too."""
+    texts = parsed.groupBy("template", "row.text_hash").agg(F.min("signatures").alias("signatures"))
+    rest = texts.select("template", F.posexplode("signatures").alias("order", "signature"))
+    rest = rest.groupBy("template", "order", "signature").agg(F.count("*").alias("n"))
+    rest = rest.groupBy("template", "order").agg(F.count("*").alias("signatures"), F.sum("n").alias("texts"))
+    counts = rest.groupBy("template").agg(F.max("signatures").alias("signatures"), F.max("texts").alias("texts"))
+    return counts.where((F.col("texts") >= min_documents) & (2 * F.col("signatures") > F.col("texts")))
 
 
 def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_percent: int = 80) -> DataFrame:
     """(row, line, template) of every line whose template recurs across documents."""
     lines = parsed_lines(documents)
-    leaves = materialize(_recurring(lines, "leaf", min_documents).select("leaf"))
+    leaves = materialize(_recurring_leaves(lines, min_documents))
     candidates = materialize(lines.join(lookup_side(leaves, row_count_at_most(leaves, BROADCAST_LEAVES)), "leaf"))
     fields = candidates.select("leaf", F.posexplode("tokens").alias("place", "token"))
     frequent = fields.groupBy("leaf", "place", "token").count().where(F.col("count") >= min_documents)
@@ -67,11 +90,11 @@ def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_pe
     fixed = F.transform(
         "tokens", lambda t, i: F.when(F.array_contains("constants", F.xxhash64(i, t)), t).otherwise(F.lit(VARIABLE))
     )
-    parsed = candidates.join(constants, "leaf").select("row", "line", "signature", fixed.alias("template"))
+    parsed = candidates.join(constants, "leaf").select("row", "line", "signatures", fixed.alias("template"))
     variables = F.size(F.filter("template", lambda t: t == VARIABLE))
     parsed = parsed.where(100 * variables <= (100 - constant_percent) * F.size("template"))
     parsed = parsed.withColumn("template", F.array_join("template", " "))
-    templates = _recurring(parsed, "template", min_documents).where(2 * F.col("signatures") >= F.col("lines"))
+    templates = _recurring_templates(parsed, min_documents)
     return parsed.join(templates.select("template"), "template").select("row", "line", "template")
 
 

@@ -130,6 +130,14 @@ def test_boilerplate_is_dropped_and_copies_are_kept(spark):
     assert kept == {i: (own(i) if i < 12 else text) for i, text in rows}
 
 
+def test_boilerplate_is_dropped_beside_other_boilerplate_repeats_and_copies(spark):
+    top, end = "Subscribe to our weekly letter", "All pages are made with care"
+    own = lambda i: "\n".join(f"{w} {chr(97 + i)} stands only here {'z' * i}" for w in ("this", "that"))
+    rows = [(i, f"{top}\n{own(i)}\n{top}\n{top}\n{end}") for i in range(20)] + [(100 + i, f"{top}\n{own(0)}\n{top}\n{top}\n{end}") for i in range(30)]
+    kept = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {i: own(i if i < 20 else 0) for i, _ in rows}
+
+
 def test_text_counts():
     text = "a b c a b c\n\nx é#\nx é#\n $"
     assert text_counts([text.encode(), b"", b"one"]).tolist() == [[11, 13, 3, 1, 6], [0, 0, 0, 0, 0], [1, 3, 0, 0, 0]]
