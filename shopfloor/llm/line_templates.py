@@ -5,7 +5,9 @@ follows from its number of tokens and its first tokens, where a token with a
 digit counts as a variable. Inside a leaf, a token that stands at the same
 place in many lines is a constant and any other token is a variable field, so
 lines that differ only in such fields share one template. A template that
-recurs across documents is boilerplate, and its lines are dropped.
+recurs across documents is boilerplate, and its lines are dropped. The longer a
+template, the fewer documents are needed. A passage that only a few share is
+content, so it stays in one of them.
 
 A whole document that was copied many times is not boilerplate: near-duplicate
 removal keeps one copy of it. Such copies are told by signatures of the rest of
@@ -27,6 +29,8 @@ VARIABLE = "<*>"
 LEADING_TOKENS = 3
 # Shorter lines recur by chance and are left alone.
 MIN_TOKENS = 3
+# Up to SHORT tokens a template needs the full number of documents, from LONG tokens on it needs two.
+SHORT, LONG = 10, 50
 # Hashes of leaves, or of their constants, that are broadcast at most (tens of MB).
 BROADCAST_LEAVES = 1_000_000
 # Each mask puts line hashes in another order. Another line that recurs as well may come first in one, hardly in all.
@@ -61,20 +65,35 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     return rows.withColumn("leaf", leaf)
 
 
+def _needed(min_documents: int) -> Column:
+    """How many documents a line's template must stand in."""
+    fewer = F.floor((F.size("tokens") - SHORT) * (min_documents - 2) / (LONG - SHORT))
+    return F.least(F.lit(min_documents), F.greatest(F.lit(2), min_documents - fewer))
+
+
 def _recurring_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
     """Leaves found in enough different texts."""
-    texts = lines.groupBy("leaf", "row.text_hash").agg(F.lit(1).alias("one"))
-    return texts.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    texts = lines.groupBy("leaf", "row.text_hash").agg(F.max(_needed(min_documents)).alias("needed"))
+    counts = texts.groupBy("leaf").agg(F.count("*").alias("texts"), F.max("needed").alias("needed"))
+    return counts.where("texts >= needed").select("leaf", "needed")
 
 
 def _recurring_templates(parsed: DataFrame, min_documents: int) -> DataFrame:
-    """Templates found in enough different texts, of which most differ in their other lines too."""
-    texts = parsed.groupBy("template", "row.text_hash").agg(F.min("signatures").alias("signatures"))
-    rest = texts.select("template", F.posexplode("signatures").alias("order", "signature"))
-    rest = rest.groupBy("template", "order", "signature").agg(F.count("*").alias("n"))
-    rest = rest.groupBy("template", "order").agg(F.count("*").alias("signatures"), F.sum("n").alias("texts"))
-    counts = rest.groupBy("template").agg(F.max("signatures").alias("signatures"), F.max("texts").alias("texts"))
-    return counts.where((F.col("texts") >= min_documents) & (2 * F.col("signatures") > F.col("texts")))
+    """Templates found in enough different texts, of which most differ in their other lines too.
+
+    ``keeper`` is the text that keeps its lines if only a few have them. Among few texts one order may mislead, so the
+    median of all orders counts.
+    """
+    texts = parsed.groupBy("template", "needed", "row.text_hash").agg(F.min("signatures").alias("signatures"))
+    rest = texts.select("template", "needed", "text_hash", F.posexplode("signatures").alias("order", "signature"))
+    rest = rest.groupBy("template", "needed", "order", "signature").agg(F.count("*").alias("n"), F.min("text_hash").alias("first"))
+    rest = rest.groupBy("template", "needed", "order").agg(F.count("*").alias("signatures"), F.sum("n").alias("texts"), F.min("first").alias("first"))
+    counts = rest.groupBy("template", "needed").agg(
+        F.max("signatures").alias("most"), F.median("signatures").alias("usual"), F.max("texts").alias("texts"), F.min("first").alias("first")
+    )
+    few = F.col("texts") < min_documents
+    differ = 2 * F.when(few, F.col("usual")).otherwise(F.col("most")) > F.col("texts")
+    return counts.where((F.col("texts") >= F.col("needed")) & differ).select("template", F.when(few, F.col("first")).alias("keeper"))
 
 
 def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_percent: int = 80) -> DataFrame:
@@ -82,20 +101,21 @@ def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_pe
     lines = parsed_lines(documents)
     leaves = materialize(_recurring_leaves(lines, min_documents))
     candidates = materialize(lines.join(lookup_side(leaves, row_count_at_most(leaves, BROADCAST_LEAVES)), "leaf"))
-    fields = candidates.select("leaf", F.posexplode("tokens").alias("place", "token"))
-    frequent = fields.groupBy("leaf", "place", "token").count().where(F.col("count") >= min_documents)
+    fields = candidates.select("leaf", "needed", F.posexplode("tokens").alias("place", "token"))
+    frequent = fields.groupBy("leaf", "needed", "place", "token").count().where("count >= needed")
     frequent = materialize(frequent.select("leaf", F.xxhash64("place", "token").alias("constant")))
     fits = row_count_at_most(frequent, BROADCAST_LEAVES)
     constants = lookup_side(frequent.groupBy("leaf").agg(F.collect_set("constant").alias("constants")), fits)
     fixed = F.transform(
         "tokens", lambda t, i: F.when(F.array_contains("constants", F.xxhash64(i, t)), t).otherwise(F.lit(VARIABLE))
     )
-    parsed = candidates.join(constants, "leaf").select("row", "line", "signatures", fixed.alias("template"))
+    parsed = candidates.join(constants, "leaf").select("row", "line", "needed", "signatures", fixed.alias("template"))
     variables = F.size(F.filter("template", lambda t: t == VARIABLE))
     parsed = parsed.where(100 * variables <= (100 - constant_percent) * F.size("template"))
     parsed = parsed.withColumn("template", F.array_join("template", " "))
     templates = _recurring_templates(parsed, min_documents)
-    return parsed.join(templates.select("template"), "template").select("row", "line", "template")
+    found = parsed.join(templates, "template").where(~F.col("row.text_hash").eqNullSafe(F.col("keeper")))
+    return found.select("row", "line", "template")
 
 
 def drop_boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_percent: int = 80) -> DataFrame:

@@ -138,6 +138,15 @@ def test_boilerplate_is_dropped_beside_other_boilerplate_repeats_and_copies(spar
     assert kept == {i: own(i if i < 20 else 0) for i, _ in rows}
 
 
+def test_long_passages_of_two_documents_stay_in_one(spark):
+    passage, short = " ".join(f"{a}{b}" for a in "abcdefgh" for b in "stuvwxyz"), "a short line that two have"
+    own = lambda i: "\n".join(f"{w} text number {chr(97 + i)}" for w in ("first", "second", "third"))
+    rows = [(i, f"{own(i)}\n{passage}\n{short}") for i in (1, 2, 2)]
+    kept = [r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len({t for t in kept if passage in t}) == 1 and len(set(kept)) == 2
+    assert all(short in t for t in kept)
+
+
 def test_text_counts():
     text = "a b c a b c\n\nx é#\nx é#\n $"
     assert text_counts([text.encode(), b"", b"one"]).tolist() == [[11, 13, 3, 1, 6], [0, 0, 0, 0, 0], [1, 3, 0, 0, 0]]
