@@ -206,12 +206,14 @@ def _pairs_between_groups(grouped: DataFrame, sketches: DataFrame, percent: int)
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, text_hash, n_shingles and ``component_id`` of every document row.
+    """doc_id, text_hash, n_shingles, ``component`` and ``component_id`` of every document row.
 
     Documents are linked when their sets of ``words``-grams (A-Z in lower case)
     have a Jaccard similarity of at least ``percent``; a component is all that
-    links connect, named by its smallest doc_id. A text with fewer words is one
-    shingle. Texts without words, and null ones, are linked with nothing.
+    links connect. ``component`` is its key; ``component_id``, its smallest doc_id,
+    only names it, as ids may be null or repeat. A text with fewer words is one
+    shingle. Texts without words, and null ones, are linked with nothing and have
+    no key.
     """
     hashed = materialize(_hashed(documents, words, percent))
     by_key = Window.partitionBy("key")
@@ -252,17 +254,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     named = hashed.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component", "left")
-    return named.select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named.select("doc_id", "text_hash", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest doc_id stays.
 
-    Documents without words all stay. Of rows that share the smallest doc_id,
-    one text stays (exact repeats of that row included).
+    Documents without words all stay. Of a group's rows that share the smallest
+    doc_id, one text stays (exact repeats of that row included).
     """
     groups = near_duplicate_groups(documents, words, percent)
-    first = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    first = groups.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     kept = first.select("row").union(groups.where("n_shingles = 0").select(F.struct("doc_id", "text_hash")))
     key = free_name(documents, "row_key")
     return documents.withColumn(key, row_key()).join(kept.select(F.col("row").alias(key)), key, "left_semi").select(documents.columns)

@@ -86,4 +86,4 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its 4-word shingle set and its group at a Jaccard similarity of 0.85."""
-    return near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=85).drop("text_hash")
+    return near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=85).drop("text_hash", "component")

@@ -65,6 +65,12 @@ def test_near_duplicate_groups_match_all_pairs(documents, texts):
     assert kept == {i for i, s in enumerate(sets) if group[i] == i}
 
 
+def test_different_texts_stay_under_null_and_repeated_ids(spark):
+    rows = [(i, f"{w} stands alone among all of these texts {w}") for i in (None, 7) for w in ("one", "two", "three")]
+    kept = keep_one_of_each_group(spark.createDataFrame([*rows, (8, rows[0][1])], "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({t for _, t in rows})
+
+
 def _without_repeats(texts, length):
     seen, out = set(), {}
     for i, text in enumerate(texts):
