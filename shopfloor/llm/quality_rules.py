@@ -9,8 +9,9 @@ A cutoff is used only if an exact binomial test shows that it rejects at most
 its share of ``risk`` among the good documents of its stratum. Cutoffs are tested from the most
 lenient downward, stopping at the first that fails, so that only the number of
 strata and rules needs a correction (Bonferroni). All stated risks then hold
-together with probability 1 - ``error``. A stratum with too few labelled
-documents for any such statement rejects nothing by score.
+together with probability 1 - ``error``. Strata with too few labelled documents
+for any such statement share one cutoff, for which the risk holds over all of
+them together.
 """
 
 from __future__ import annotations
@@ -118,8 +119,27 @@ def certified_cutoff(step: np.ndarray, count: np.ndarray, risk: float, error: fl
     return cutoff
 
 
-def choose_cutoffs(scored: DataFrame, labels: DataFrame, risk: float, error: float) -> DataFrame:
-    """(stratum, rule, cutoff) from the good documents among the held-out labels."""
+def own_strata(totals: dict[str, int], n_good: int, risk: float, error: float) -> list[str]:
+    """The strata with good documents enough for cutoffs of their own; all others are pooled.
+
+    ``n_good`` counts the good documents of all strata. If the pool has too few, the smallest of the larger strata join it.
+    """
+    own = sorted(totals, key=lambda s: (-totals[s], s))
+    while own:
+        rest = n_good - sum(totals[s] for s in own)
+        sizes = [totals[own[-1]], *([rest] if rest else [])]
+        tests = len(RULES) * (len(own) + bool(rest))
+        if all(binomial_tail(n, 0, risk / len(RULES)) <= error / tests for n in sizes):
+            break
+        own.pop()
+    return own
+
+
+def choose_cutoffs(scored: DataFrame, labels: DataFrame, risk: float, error: float) -> tuple[DataFrame, list[str]]:
+    """(stratum, rule, cutoff) from the good documents among the held-out labels, and the strata with cutoffs of their own.
+
+    The pool of all other strata has a null stratum.
+    """
     good = labels.where("quality = 1 and toxic = 0").where(~is_training_row("doc_id")).select("doc_id").distinct()
     held = scored.join(good, "doc_id")
     rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"{r}_score").alias("score")) for r in RULES])).alias("r")
@@ -127,13 +147,19 @@ def choose_cutoffs(scored: DataFrame, labels: DataFrame, risk: float, error: flo
         "stratum", "r.rule", F.least(F.floor(F.col("r.score") * STEPS_PER_UNIT), F.lit(HIGHEST_STEP)).alias("step")
     ).count()
     bins = materialize(bins)
+    totals = bins.where(F.col("rule") == RULES[0]).groupBy("stratum").agg(F.sum("count").alias("n"))
+    n_good = totals.agg(F.sum("n")).first()[0] or 0
+    # No smaller stratum can have a cutoff of its own.
+    least = math.log(error / len(RULES)) / math.log1p(-risk / len(RULES))
+    own = own_strata({r.stratum: r.n for r in totals.where(F.col("n") >= least).collect()}, n_good, risk, error)
+    bins = bins.withColumn("stratum", F.when(F.col("stratum").isin(own), F.col("stratum")))
     tests = max(1, bins.select("stratum", "rule").distinct().count())
 
     def choose(part: pd.DataFrame) -> pd.DataFrame:
         cutoff = certified_cutoff(part["step"].to_numpy(), part["count"].to_numpy(), risk / len(RULES), error / tests)
         return pd.DataFrame({"stratum": part["stratum"][:1], "rule": part["rule"][:1], "cutoff": [cutoff]})
 
-    return bins.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double")
+    return bins.groupBy("stratum", "rule").applyInPandas(choose, "stratum string, rule string, cutoff double"), own
 
 
 def quality_verdicts(
@@ -157,11 +183,14 @@ def quality_verdicts(
         RULES,
     )
     scored = materialize(score_documents(documents, models, stratum))
-    cutoffs = choose_cutoffs(scored, labels, risk, error).groupBy("stratum").agg(
+    cutoffs, own = choose_cutoffs(scored, labels, risk, error)
+    cutoffs = cutoffs.groupBy(F.col("stratum").alias("own_stratum")).agg(
         *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in RULES]
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
-    scored = scored.join(cutoffs, "stratum", "left").withColumn("base_failed", failed)
+    stratum_key = F.when(F.col("stratum").isin(own), F.col("stratum"))
+    scored = scored.join(F.broadcast(cutoffs), stratum_key.eqNullSafe(F.col("own_stratum")), "left").drop("own_stratum")
+    scored = scored.withColumn("base_failed", failed)
     for rule in RULES:
         scored = scored.withColumn(f"{rule}_failed", F.coalesce(F.col(f"{rule}_score") >= F.col(f"{rule}_cutoff"), F.lit(False)))
     return scored.withColumn("kept", ~(F.col("base_failed") | F.col("low_quality_failed") | F.col("toxic_failed")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -14,7 +15,7 @@ from shopfloor.llm.decontamination import benchmark_hits, covered, drop_contamin
 from shopfloor.llm.jaccard_join import keep_one_of_each_group, near_duplicate_groups
 from shopfloor.llm.license_rules import scan_licenses, signature_rules
 from shopfloor.llm.line_templates import drop_boilerplate_lines
-from shopfloor.llm.quality_rules import binomial_tail, certified_cutoff, drop_rejected, text_counts
+from shopfloor.llm.quality_rules import binomial_tail, certified_cutoff, choose_cutoffs, drop_rejected, own_strata, text_counts
 from shopfloor.llm.reply_trees import format_conversations, learned_text, read_turns
 from shopfloor.llm.secret_forest import judge, train_forest
 from shopfloor.llm.source_mixing import fit_rates
@@ -165,6 +166,15 @@ def test_cutoffs_keep_the_stated_risk():
     assert certified_cutoff(np.array([0, 20]), np.array([1000, 100]), 0.05, 0.05) == 21 / 4
 
 
+def test_strata_with_few_labels_share_a_cutoff(spark):
+    assert own_strata({"a": 2000, "b": 900, "c": 300}, 3260, 0.05, 0.05) == ["a", "b"]
+    assert own_strata({"a": 2000, "b": 900}, 2900, 0.05, 0.05) == ["a", "b"]
+    scored = spark.range(8000).selectExpr("id as doc_id", "if(id % 20 = 0, 'few', 'many') as stratum", "-3D as low_quality_score", "-3D as toxic_score")
+    labels = scored.where("doc_id % 20 <> 0 or doc_id < 2000").selectExpr("doc_id", "1 as quality", "0 as toxic")
+    cutoffs, own = choose_cutoffs(scored, labels, 0.05, 0.05)
+    assert own == [] and all(math.isfinite(r.cutoff) for r in cutoffs.collect())
+
+
 def test_quality_rules_work_without_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     documents = documents.withColumn("lang", F.lit(None).cast("string"))
