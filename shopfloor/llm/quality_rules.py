@@ -35,9 +35,9 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Cutoffs on the log-odds scale, in steps of a quarter. None is below 2 (odds of
-# about 7 to 1), so that documents a classifier is unsure of always stay.
-STEPS_PER_UNIT, LOWEST_STEP, HIGHEST_STEP = 4, 8, 60
+# Cutoffs on the log-odds scale, in steps of a quarter. None is below 0, where a
+# document is as likely good as bad; above that the binomial test alone decides.
+STEPS_PER_UNIT, LOWEST_STEP, HIGHEST_STEP = 4, 0, 60
 
 
 def text_counts(texts: list[bytes]) -> np.ndarray:
