@@ -3,8 +3,8 @@
 A rule is a regular expression over the words of a text, with the label it
 proves, a confidence and a priority. The rules are the licences of ``LICENSES``
 in each wording of ``WORDINGS`` (several hundred). Most texts are never tried:
-a rule runs only where its keyword is among the words of a text that mentions
-licensing at all. Of overlapping detections, one that lies inside a detection
+a rule runs only where a word of the text begins with its keyword, as a word of
+each of its matches does. Of overlapping detections, one that lies inside a detection
 of higher priority is suppressed, so "gnu lesser general public license" is not
 also reported as the GPL by a looser rule.
 
@@ -15,17 +15,15 @@ Every step is an expression on one row: there is no join, shuffle or UDF.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.decontamination import words
 
-# Label, keyword that must be among the words, name as a regular expression over lower-case words.
+# Label, keyword that begins a word of every match, name as a regular expression over lower-case words.
 LICENSES = [
-    ("mit", "mit", "(mit|expat)"),
+    ("mit", "mit", "mit"),
+    ("mit", "expat", "expat"),
     ("apache-2.0", "apache", "apache( software)?( license)?( version)? 2( 0)?"),
     ("apache-1.1", "apache", "apache( software)?( license)?( version)? 1 1"),
     ("apache", "apache", "apache( software)?"),
@@ -37,8 +35,14 @@ LICENSES = [
     ("gpl-3.0", "general", "(gnu )?general public( license)?( version)? 3( 0)?"),
     ("gpl-2.0", "general", "(gnu )?general public( license)?( version)? 2( 0)?"),
     ("gpl", "general", "(gnu )?general public"),
-    ("gpl-3.0", "gpl", "(gnu )?gpl ?v?3( 0)?"),
-    ("gpl-2.0", "gpl", "(gnu )?gpl ?v?2( 0)?"),
+    ("lgpl-3.0", "lgpl", "(gnu )?lgpl( version)? ?v?3( 0)?"),
+    ("lgpl-2.1", "lgpl", "(gnu )?lgpl( version)? ?v?2 1"),
+    ("lgpl", "lgpl", "(gnu )?lgpl"),
+    ("agpl-3.0", "agpl", "(gnu )?agpl( version)? ?v?3( 0)?"),
+    ("agpl", "agpl", "(gnu )?agpl"),
+    ("gpl-3.0", "gpl", "(gnu )?gpl( version)? ?v?3( 0)?"),
+    ("gpl-2.0", "gpl", "(gnu )?gpl( version)? ?v?2( 0)?"),
+    ("gpl", "gpl", "(gnu )?gpl"),
     ("gfdl", "gnu", "gnu free documentation"),
     ("bsd-2-clause", "bsd", "(simplified bsd|bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "bsd", "(new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
@@ -91,7 +95,6 @@ GENERAL_RULES = [
 ]
 
 BASE_PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
-MENTIONS = ("licen", "rights reserved", "public domain", "proprietary")
 
 
 def signature_rules() -> list[tuple[int, str, str, float, str]]:
@@ -145,11 +148,12 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             for i, label, keyword, confidence, pattern in signature_rules()
         ]
     )
-    lowered = F.lower(F.coalesce("text", F.lit("")))
-    mentions = reduce(or_, [lowered.contains(m) for m in MENTIONS])
-    docs = documents.select("doc_id", mentions.alias("mentions"), words(F.col("text")).alias("words"))
-    line = F.when(F.col("mentions"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
-    docs = docs.select("doc_id", F.size("words").alias("n_words"), line.alias("line"), F.when(F.col("mentions"), F.array_distinct("words")).alias("vocabulary"))
+    docs = documents.select("doc_id", words(F.col("text")).alias("words"))
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    docs = docs.select("doc_id", F.size("words").alias("n_words"), line.alias("line"))
+    keywords = F.array(*[F.lit(k) for k in sorted({keyword for _, _, keyword, _, _ in signature_rules()})])
+    present = F.filter(keywords, lambda k: F.contains(F.col("line"), F.concat(F.lit(" "), k)))
+    docs = docs.select("*", present.alias("keywords"))
 
     def located(label: Column, priority: Column, confidence: Column, pattern: Column) -> Column:
         return F.transform(
@@ -158,14 +162,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         )
 
     base = F.concat(*[located(F.lit(label), F.lit(-1), F.lit(0.7), F.lit(phrase)) for label, phrase in BASE_PHRASES])
-    tried = F.filter(rules, lambda r: F.array_contains("vocabulary", r["keyword"]))
+    tried = F.filter(rules, lambda r: F.array_contains("keywords", r["keyword"]))
     found = F.flatten(F.transform(tried, lambda r: located(r["label"], r["priority"], r["confidence"], r["pattern"])))
-    none = F.array().cast("array<struct<label:string,priority:int,confidence:double,start:int,end:int>>")
-    docs = docs.select(
-        "doc_id", "n_words",
-        F.when(F.col("line").isNotNull(), base).otherwise(none).alias("base"),
-        F.when(F.col("line").isNotNull(), found).otherwise(none).alias("found"),
-    )
+    docs = docs.select("doc_id", "n_words", base.alias("base"), found.alias("found"))
     inside = F.filter(
         "found",
         lambda d: ~F.exists("found", lambda o: (o["priority"] < d["priority"]) & (o["start"] <= d["start"]) & (o["end"] >= d["end"])),

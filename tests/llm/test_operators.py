@@ -164,6 +164,7 @@ def test_cutoffs_keep_the_stated_risk():
     assert binomial_tail(5, 5, 0.1) == 1.0
     assert certified_cutoff(np.array([0]), np.array([20]), 0.05, 0.05) == float("inf")
     assert certified_cutoff(np.array([0, 20]), np.array([1000, 100]), 0.05, 0.05) == 21 / 4
+    assert certified_cutoff(np.array([-9]), np.array([1000]), 0.05, 0.05) == 0.0
 
 
 def test_strata_with_few_labels_share_a_cutoff(spark):
@@ -198,6 +199,18 @@ def test_licenses_and_suppression(spark):
     assert len(signature_rules()) > 300
 
 
+def test_licenses_by_abbreviation_and_across_lines(spark):
+    cases = {
+        "licensed under the GPLv3": "gpl-3.0", "Released under the GNU GPL v2": "gpl-2.0", "published under the Expat license": "mit",
+        "covered by: LGPL license": "lgpl", "distributed under AGPL": "agpl", "available under the GPL": "gpl",
+        "All rights\nreserved": "all-rights-reserved", "placed in the public\ndomain": "public-domain",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert all(label in {d.label for d in found[i].detections} for i, label in enumerate(cases.values()))
+    keywords = [(re.sub(r"\(([^()|]*)\)\?", "", pattern), keyword) for _, _, keyword, _, pattern in signature_rules()]
+    assert all(f" {keyword}" in re.sub(r"[(|]", " ", f" {pattern}") for pattern, keyword in keywords)
+
+
 def test_surrogates_keep_format_identity_and_distinctness(spark):
     # All entities are made up for this test.
     text = "Write to ann.b@mail.example.org or +1 (942) 555-3818, card 4111 1111 1111 1111, host 10.1.2.3, Mr. John Smith."
