@@ -190,6 +190,17 @@ def test_rates_reach_the_targets_and_leave_out_unwanted_domains(spark):
     assert rate == pytest.approx({0: 1.6, 1: 1.6, 2: 0.8, 3: 0.0}, abs=0.01)
 
 
+def test_only_documents_that_are_likely_unwanted_get_no_rate(spark, caplog):
+    rows = [(i, 100, 1 - p, p) for i, p in enumerate([0.02, 0.05, 0.1, 0.3, 0.45, 0.7, 0.99] * 5)]
+    data = spark.createDataFrame(rows, "doc_id long, tokens long, a double, b double")
+    mixed = fit_rates(data, {"a": 1.0, "b": 0.0}).collect()
+    assert all(r.rate > 0 for r in mixed if r.b < 0.5)
+    share = sum(r.rate * r.b for r in mixed) / len(mixed)
+    assert share == pytest.approx(0.184, abs=0.002)
+    fit_rates(data.where("b < 0.1"), {"a": 0.5, "b": 0.5})
+    assert "not reached" in caplog.text
+
+
 def test_licenses_and_suppression(spark):
     rows = [(1, "Under the GNU Lesser General Public License 3. MIT  License; mit-license"), (2, None), (3, "no such thing")]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
