@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Long tokens with a digit are candidates. A forest trained on labelled findings
+Long tokens with a digit are candidates, and so is any value that is quoted or
+assigned after a word like "password". A forest trained on labelled findings
 judges each from its length, its changes between character classes, how much
 of it dictionary words cover, the path it was found under and the words next to
 it. Everything is DataFrame functions and Spark ML.
@@ -16,6 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9_/+=\-]{16,}"
+# A value of 6 characters or more after a word that announces a secret: in double quotes, single quotes, or assigned.
+ASSIGNED = (
+    r"(?i)(?:pass(?:word|wd|phrase)?|secret|token|api[ _-]?key|credential)[\"']?\s*"
+    r"(?:[:=]?\s*(?:\"([^\"\n]{6,})\"|'([^'\n]{6,})')|[:=]\s*([^\s\"'<>,;]{5,}[^\s\"'<>,;.)]))"
+)
 # Words that mark names and examples rather than random strings.
 DICTIONARY = (
     "about access account admin build cache change class client code config content count data date debug default demo "
@@ -62,17 +68,34 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 
 def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
-    """doc_id, candidate, the text before its first place, path and how often the document has it."""
-    docs = documents.select("doc_id", F.col(path).cast("string").alias("path"), "text")
-    tokens = F.filter(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), lambda t: t.rlike("[0-9]"))
-    # "name=value" is one run of characters; the value is the candidate.
-    docs = docs.withColumn("tokens", F.transform(tokens, lambda t: F.regexp_replace(t, "^[A-Za-z_-]+=", "")))
-    docs = docs.where(F.size("tokens") > 0)
-    found = docs.select("*", F.explode(F.array_distinct("tokens")).alias("candidate")).where(F.length("candidate") >= 16)
-    at = F.call_function("instr", "text", "candidate")
-    before = F.substring("text", F.greatest(at - CONTEXT, F.lit(1)), F.least(at - 1, F.lit(CONTEXT)))
-    times = F.size(F.filter("tokens", lambda t: t == F.col("candidate")))
-    return found.select("doc_id", "candidate", before.alias("before"), "path", times.alias("times"))
+    """doc_id, text_hash, candidate, the text before it, path and how often the document has the candidate.
+
+    One row for each candidate of a document and each different text before it.
+    """
+    docs = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(path).cast("string").alias("path"), "text")
+
+    def place(candidate: Column, before: Column) -> Column:
+        return F.struct(candidate.alias("candidate"), F.right(before, F.lit(CONTEXT)).alias("before"))
+
+    def token(gap: Column, run: Column) -> Column:
+        # "name=value" is one run of characters; the value is the candidate.
+        name = F.regexp_extract(run, "^[A-Za-z_-]+=", 0)
+        return F.when(run.rlike("[0-9]"), place(F.substring(run, F.length(name) + 1, F.length(run)), F.concat(gap, name)))
+
+    def value(hit: Column) -> Column:
+        found = F.concat(*[F.regexp_extract(hit, ASSIGNED, i) for i in (1, 2, 3)])
+        quote = F.when(F.regexp_extract(hit, ASSIGNED, 3) == "", 1).otherwise(0)
+        return place(found, F.substring(hit, F.lit(1), F.length(hit) - F.length(found) - quote))
+
+    tokens = F.zip_with(F.split("text", CANDIDATE), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)), token)
+    tokens = F.filter(tokens, lambda p: F.length(p["candidate"]) >= 16)
+    values = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(0)), value)
+    # Values with a long token are among the tokens already.
+    values = F.filter(values, lambda p: ~F.exists(F.col("tokens"), lambda t: F.contains(p["candidate"], t["candidate"])))
+    docs = docs.withColumn("tokens", tokens).withColumn("places", F.concat("tokens", values)).where(F.size("places") > 0)
+    found = docs.select("*", F.explode(F.array_distinct("places")).alias("place")).select("*", "place.*")
+    times = F.size(F.filter("places", lambda p: p["candidate"] == F.col("candidate")))
+    return found.select("doc_id", "text_hash", "candidate", "before", "path", times.alias("times"))
 
 
 def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel:
@@ -93,6 +116,12 @@ def judge(model: PipelineModel, found: DataFrame) -> DataFrame:
 def scan_secrets(documents: DataFrame, findings: DataFrame, least: float = 0.5) -> DataFrame:
     """Candidates of all documents with ``probability`` and ``is_secret``.
 
+    A candidate with several places in a document has the highest probability of them, and the text before that place.
     A null text has no candidates; a null path counts as empty.
     """
-    return judge(train_forest(findings), candidates(documents)).withColumn("is_secret", F.col("probability") >= least)
+    judged = judge(train_forest(findings), candidates(documents))
+    best = judged.groupBy("doc_id", "text_hash", "candidate", "path").agg(
+        F.max_by("before", "probability").alias("before"), F.first("times").alias("times"), F.max("probability").alias("probability")
+    )
+    found = best.select("doc_id", "candidate", "before", "path", "times", "probability")
+    return found.withColumn("is_secret", F.col("probability") >= least)

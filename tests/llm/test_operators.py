@@ -17,7 +17,7 @@ from shopfloor.llm.license_rules import scan_licenses, signature_rules
 from shopfloor.llm.line_templates import drop_boilerplate_lines
 from shopfloor.llm.quality_rules import binomial_tail, certified_cutoff, choose_cutoffs, drop_rejected, own_strata, text_counts
 from shopfloor.llm.reply_trees import format_conversations, learned_text, read_turns
-from shopfloor.llm.secret_forest import judge, train_forest
+from shopfloor.llm.secret_forest import candidates, judge, scan_secrets, train_forest
 from shopfloor.llm.source_mixing import fit_rates
 from shopfloor.llm.suffix_arrays import common_prefixes, suffix_array
 from shopfloor.llm.surrogates import anonymize, find_entities, surrogate
@@ -260,3 +260,17 @@ def test_forest_separates_held_out_findings(spark):
     data = spark.createDataFrame(rows, "candidate string, before string, path string, is_secret int").withColumn("n", F.crc32("candidate") % 2)
     judged = judge(train_forest(data.where("n = 0")), data.where("n = 1"))
     assert judged.where("(probability >= 0.5) = (is_secret = 1)").count() >= 0.95 * judged.count()
+
+
+def test_short_passwords_and_later_places_are_judged(spark):
+    # All credentials are made up for this test.
+    rng = random.Random(4)
+    token = lambda: "".join(rng.choice("abcdefXYZ0123456789") for _ in range(24))
+    rows = [(token(), "password: ", "a", 1) for _ in range(80)] + [(token(), "commit ", "a", 0) for _ in range(80)]
+    findings = spark.createDataFrame(rows, "candidate string, before string, path string, is_secret int")
+    both = token()
+    texts = [(1, 'password = "Winter2024!"', "a"), (2, f"commit {both} and later password: {both}", "a"), (3, "passwd=hunter2x.", "a"), (4, None, "a")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    assert {(r.doc_id, r.candidate) for r in candidates(documents).collect()} == {(1, "Winter2024!"), (2, both), (3, "hunter2x")}
+    found = {r.doc_id: r for r in scan_secrets(documents, findings).collect()}
+    assert found[2].is_secret and found[2].times == 2 and found[2].before.endswith("password: ")
