@@ -9,22 +9,30 @@ their documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import analytics as A
+from shopfloor.operators import backtest as BT
+from shopfloor.operators import drivers as DR
 from shopfloor.operators import forecast as FC
+from shopfloor.operators import history as H
 from shopfloor.operators import profiling as P
 from shopfloor.operators import records as REC
 from shopfloor.operators import reports as D
 from shopfloor.operators import star_build as T
 from shopfloor.operators import validation as V
 from shopfloor.operators.wide import wide_rows
+from shopfloor.plans import mend as MD
 from shopfloor.plans import merge as MG
 from shopfloor.plans import refresh as RF
 from shopfloor.plans import reload as LD
+from shopfloor.schema import MEASURE_COLUMNS
+from shopfloor.sources import catalog as C
 from shopfloor.sources import records as SRC
 from shopfloor.sources.star import read_star, table_path
-from shopfloor.sources.store import default_root
+from shopfloor.sources.store import TableStore, default_root
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,6 +216,21 @@ def oee_spread_by_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.oee_spread_by_factor(_wide(spark, tables_dir))
 
 
+def shift_handover_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine type, OEE of the shift after a breakdown shift against all other shifts."""
+    return DR.shift_handover_effect(_wide(spark, tables_dir))
+
+
+def controllable_downtime_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine, the OEE it would reach without the downtime its own teams control."""
+    return DR.controllable_downtime_potential(_wide(spark, tables_dir))
+
+
+def oee_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's monthly OEE change, split into availability, performance and quality."""
+    return DR.oee_change_drivers(_wide(spark, tables_dir))
+
+
 # Landed records.
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,6 +313,44 @@ def records_vs_star_reconciliation(spark: SparkSession, tables_dir: str) -> Data
     return REC.records_vs_star_reconciliation(_as_landed(spark, tables_dir), read_star(spark, tables_dir))
 
 
+def _winners(spark: SparkSession, tables_dir: str, carry: list[str]) -> DataFrame:
+    """The current version of each production shift that can load into the star."""
+    return MG.winning_records(_as_landed(spark, tables_dir), carry)
+
+
+def machine_rebuild_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's periods between rebuilds, with the OEE reached in each."""
+    return H.machine_rebuild_history(_winners(spark, tables_dir, [*H.ATTRIBUTES, *MEASURE_COLUMNS]))
+
+
+def breakdowns_since_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of breakdown shifts by the number of shifts since the last planned maintenance."""
+    return H.breakdowns_since_maintenance(_winners(spark, tables_dir, ["Machine_Type", "Downtime_Reason"]))
+
+
+def missing_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled machine shifts that neither the stored star nor the landed records reported."""
+    return H.missing_shift_report(_winners(spark, tables_dir, []), _wide(spark, tables_dir))
+
+
+def late_record_impact(spark: SparkSession, tables_dir: str, grace_days: int = 14) -> DataFrame:
+    """How far each month's published OEE moved once late and re-sent records were merged."""
+    return H.late_record_impact(MG.merge_candidates(_typed(spark, tables_dir)), _wide(spark, tables_dir), grace_days)
+
+
+def breakdown_forecast_backtest(spark: SparkSession, tables_dir: str, cut_off: dt.date = dt.date(2024, 10, 1),
+                                store_root: str | None = None) -> DataFrame:
+    """Breakdown risk of every shift from ``cut_off`` on, learned from earlier ones, beside what happened.
+
+    The forecast's error and that of a constant forecast are published with the
+    scores, as table ``forecast_errors``.
+    """
+    scored, errors = BT.backtest_breakdowns(_winners(spark, tables_dir, ["Downtime_Reason"]), cut_off)
+    store = TableStore(spark, store_root or default_root(spark, "shopfloor_backtest"))
+    version = store.publish({"forecast_scores": scored, "forecast_errors": errors}, note="breakdown backtest")
+    return store.read("forecast_scores", version)
+
+
 # Checks on the stored star.
 
 def check_star_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,6 +442,26 @@ def star_load_with_quarantine(spark: SparkSession, tables_dir: str, store_root:
     return quarantine
 
 
+def repair_and_load_records(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the star from clean and repaired records; returns every repair and every record that still fails."""
+    root = store_root or default_root(spark, "shopfloor_star_repaired")
+    _, listed = LD.repair_and_load_records(spark, table_path(tables_dir, "shift_records"), root)
+    return listed
+
+
+def mend_stored_star(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                     keep_last: bool = False) -> DataFrame:
+    """Publish the stored star without orphans and repeated business keys; returns what was taken out."""
+    root = store_root or default_root(spark, "shopfloor_star_mended")
+    _, removed, _ = MD.mend_stored_star(read_star(spark, tables_dir), root, keep_last)
+    return removed.select("FACT_SK", "reason")
+
+
+def publish_star_catalog(spark: SparkSession, tables_dir: str, database: str = "shopfloor_oee") -> DataFrame:
+    """Publish the stored star as catalog tables that SQL users find by name; returns their listing."""
+    return C.publish_star_catalog(read_star(spark, tables_dir), database)
+
+
 def star_incremental_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the landed records into the stored star; returns the merged fact rows."""
     root = store_root or default_root(spark, "shopfloor_star_merged")

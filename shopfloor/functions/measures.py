@@ -92,6 +92,18 @@ def oee_sums(cols: MeasureColumns = STAR) -> list[Column]:
     return out
 
 
+# The sums of ``oee_sums`` over star rows, by name.
+SUM_NAMES = [
+    "sum_planned", "sum_run", "sum_perf_num", "sum_perf_den", "sum_good", "sum_actual", "sum_defective",
+    "sum_downtime", "sum_unplanned", "sum_planned_stop",
+]
+
+
+def summed_again(names: list[str] = SUM_NAMES) -> list[Column]:
+    """The same sums over groups of rows that already carry them: sums add, ratios do not."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as double; null when den is 0 or null."""
     num = F.col(num) if isinstance(num, str) else num

@@ -22,7 +22,7 @@ FACT_COLUMNS = [
 DATE_ATTRS = ["DATE_KEY", "FULL_DATE", "YEAR_NUM", "MONTH_NUM", "WEEKDAY_NUM", "WEEKDAY"]
 MACHINE_ATTRS = ["MACHINE_SK", "MACHINE_ID", "MACHINE_NAME", "MACHINE_TYPE", "THEORETICAL_MAX_OUTPUT"]
 SHIFT_ATTRS = ["SHIFT_SK", "SHIFT_NAME"]
-REASON_ATTRS = ["REASON_SK", "REASON_NAME", "REASON_CATEGORY"]
+REASON_ATTRS = ["REASON_SK", "REASON_NAME", "REASON_CATEGORY", "CONTROLLABLE"]
 
 
 def distinct_facts(fact: DataFrame, keys_unique: bool = False) -> DataFrame:
@@ -68,7 +68,7 @@ fact AS (SELECT DISTINCT * FROM fact_oee_daily),
 w AS (
   SELECT f.*, d.FULL_DATE, d.YEAR_NUM, d.MONTH_NUM, d.WEEKDAY_NUM, d.WEEKDAY,
          m.MACHINE_ID, m.MACHINE_NAME, m.MACHINE_TYPE, m.THEORETICAL_MAX_OUTPUT,
-         s.SHIFT_NAME, r.REASON_NAME, r.REASON_CATEGORY
+         s.SHIFT_NAME, r.REASON_NAME, r.REASON_CATEGORY, r.CONTROLLABLE
   FROM fact f
   JOIN dim_date d ON f.DATE_KEY = d.DATE_KEY
   JOIN dim_machine m ON f.MACHINE_SK = m.MACHINE_SK
