@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
 from shopfloor.llm.decontamination import benchmark_hits, covered
 from shopfloor.llm.jaccard_join import near_duplicate_groups
 from shopfloor.llm.license_rules import scan_licenses
@@ -87,3 +90,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its 4-word shingle set and its group at a Jaccard similarity of 0.85."""
     return near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=85).drop("text_hash", "component")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """Per document: number and digest of its BPE token ids, and a digest of the bytes they decode to.
+
+    ``ranks_path`` defaults to the multilingual vocabulary in the folder TOKENIZER_DIR.
+    """
+    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = decode_tokens(encode_texts(_table(spark, folder, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
