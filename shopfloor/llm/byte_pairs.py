@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import sys
+from array import array
 from collections.abc import Callable, Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Texts are encoded in groups of about this many characters.
-CHUNK_CHARS = 4 << 20
-# A Python worker remembers the ids of at most about so many pieces, over all its tasks.
-REMEMBERED_PIECES = 1_000_000
-_remembered: dict[int, dict[str, bytes]] = {}
+CHUNK_CHARS = 6 << 20
+# From this many places on, a pair is merged at all of them together.
+MANY_PLACES = 200
+# A Python worker remembers the ids of about so many pieces at most, over all its tasks.
+REMEMBERED_PIECES = 500_000
+_remembered: dict[int, tuple[PairTable, dict[str, bytes]]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,36 +44,117 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
-    """The token ids of each piece, as bytes of 32-bit integers.
+class PairTable:
+    """The rank that two neighbouring tokens merge into, looked up for whole arrays of pairs."""
 
-    Within a piece the pair of lowest rank is always merged first, and of equal
-    pairs the leftmost. A piece that is a token itself is that token, even where
-    merges would not lead to it.
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        found = {}
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    found[left << 32 | right] = rank
+        self.pairs = np.array(sorted(found), dtype=np.int64)
+        self.merged = np.array([found[pair] for pair in self.pairs.tolist()], dtype=np.int32)
+
+    def look_up(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        """Rank of each pair, -1 where it never merges."""
+        pairs = np.left_shift(np.int64(left), 32) | right
+        at = np.searchsorted(self.pairs, pairs)
+        at[at == len(self.pairs)] = 0
+        return np.where(self.pairs[at] == pairs, self.merged[at], -1) if len(self.pairs) else np.full(len(at), -1)
+
+
+class Replay:
+    """Pieces laid end to end, on their way from single bytes to tokens.
+
+    Where a token begins, ``ids`` has its id, ``ends`` its end and ``pair_ranks``
+    the rank of the pair that it begins; where one ends, ``before`` has its begin.
+    ``places`` is the index from rank to places, and may list some that are gone.
+    Each array is held twice, for single places and, in the same memory, for numpy.
     """
-    rank_of = ranks.get
-    whole = [rank_of(piece) for piece in pieces]
-    parted = [piece for piece, rank in zip(pieces, whole) if rank is None]
-    data = b"".join(parted)
-    size = len(data)
-    edges = np.cumsum([0] + [len(piece) for piece in parted])
-    borders = np.zeros(size + 2, dtype=np.uint8)
-    borders[edges] = 1
-    border = borders.tobytes()
-    # At the place where a token begins: its id, its end, and the rank of the pair it begins; before an end: its begin.
-    ids = [ranks[bytes([byte])] for byte in range(256)]
-    ids = [ids[byte] for byte in data]
-    ends, before = list(range(1, size + 2)), list(range(-1, size + 1))
-    pair_ranks = [-1 if border[i + 1] else rank_of(data[i : i + 2], -1) for i in range(size)]
-    # The index: for each rank, the places of its pair.
-    order = np.argsort(pair_ranks, kind="stable")
-    found, firsts = np.unique(np.asarray(pair_ranks, dtype=np.int64)[order], return_index=True)
-    places = {int(r): part.tolist() for r, part in zip(found, np.split(order, firsts[1:])) if r >= 0}
-    queue = list(places)
-    heapify(queue)
-    while queue:
-        rank = heappop(queue)
-        here = places.pop(rank)
+
+    def __init__(self, pieces: list[bytes], ranks: dict[bytes, int], table: PairTable) -> None:
+        self.data, self.ranks, self.table = b"".join(pieces), ranks, table
+        size = len(self.data)
+        self.edges = np.cumsum([0] + [len(piece) for piece in pieces])
+        self.np_border = np.zeros(size + 2, dtype=bool)
+        self.np_border[self.edges] = True
+        self.border = self.np_border.tobytes()
+        single = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)
+        ids = np.append(single[np.frombuffer(self.data, dtype=np.uint8)], [-1, -1]).astype(np.int32)
+        pair_ranks = np.full(size + 2, -1, dtype=np.int32)
+        pair_ranks[:size] = np.where(self.np_border[1 : size + 1], -1, table.look_up(ids[:size], ids[1 : size + 1]))
+        numbers = np.arange(size + 2, dtype=np.int32)
+        (self.ids, self.np_ids), (self.pair_ranks, self.np_pair_ranks), (self.ends, self.np_ends), (self.before, self.np_before) = map(
+            self._shared, (ids, pair_ranks, numbers + 1, numbers - 1)
+        )
+        self.places: dict[int, list[int]] = {}
+        self.queue: list[int] = []
+        self._list(numbers, pair_ranks)
+
+    @staticmethod
+    def _shared(values: np.ndarray) -> tuple[array, np.ndarray]:
+        single = array("i", values.tobytes())
+        return single, np.frombuffer(single, dtype=np.int32)
+
+    def _list(self, at: np.ndarray, ranks: np.ndarray) -> None:
+        """Enter places and the ranks of their pairs into the index."""
+        at, ranks = at[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(ranks, kind="stable")
+        ranks = ranks[order]
+        firsts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])[: len(ranks)])
+        places, bounds = at[order].tolist(), [*firsts.tolist(), len(at)]
+        for rank, begin, end in zip(ranks[firsts].tolist(), bounds, bounds[1:]):
+            if rank not in self.places:
+                self.places[rank] = []
+                heappush(self.queue, rank)
+            self.places[rank] += places[begin:end]
+
+    def run(self) -> list[bytes]:
+        """Replay all merges in rank order; the ids of each piece as bytes of 32-bit integers."""
+        while self.queue:
+            rank = heappop(self.queue)
+            here = self.places.pop(rank)
+            if len(here) < MANY_PLACES or not self._merge_together(rank, np.array(here, dtype=np.int32)):
+                self._merge_one_by_one(rank, here)
+        tokens = self.np_ids
+        counts = np.concatenate([[0], np.cumsum(tokens >= 0)])[self.edges].tolist()
+        merged = tokens[tokens >= 0].tobytes()
+        return [merged[4 * i : 4 * j] for i, j in zip(counts, counts[1:])]
+
+    def _merge_together(self, rank: int, at: np.ndarray) -> bool:
+        """Merge a pair at all its places; False, and nothing done, if a new pair of lower rank would come in between."""
+        ids, ends, before, border = self.np_ids, self.np_ends, self.np_before, self.np_border
+        at = at[self.np_pair_ranks[at] == rank]
+        if not len(at):
+            return True
+        at.sort()
+        at = at[np.append(True, at[1:] != at[:-1])]
+        # Of equal tokens in a row, the first and second merge, then the third and fourth.
+        number = np.arange(len(at))
+        linked = np.append(False, ends[at[:-1]] == at[1:])
+        at = at[(number - np.maximum.accumulate(np.where(linked, 0, number))) % 2 == 0]
+        middle = ends[at]
+        end = ends[middle]
+        follows = np.append(False, end[:-1] == at[1:]) & ~border[at]
+        left_rank = np.where(border[at], -1, self.table.look_up(np.where(follows, rank, ids[before[at]]), rank))
+        next_rank = np.where(border[end], -1, self.table.look_up(rank, ids[end]))
+        if ((left_rank >= 0) & (left_rank < rank)).any() or ((next_rank >= 0) & (next_rank < rank)).any():
+            return False
+        ids[at], ids[middle], self.np_pair_ranks[middle] = rank, -1, -1
+        ends[at], before[end] = end, at
+        next_rank = np.where(border[end], -1, self.table.look_up(rank, ids[end]))
+        alone = ~border[at] & ~follows
+        left = before[at[alone]]
+        self.np_pair_ranks[at], self.np_pair_ranks[left] = next_rank, left_rank[alone]
+        self._list(np.append(at, left), np.append(next_rank, left_rank[alone]))
+        return True
+
+    def _merge_one_by_one(self, rank: int, here: list[int]) -> None:
+        """Merge a pair at its places from left to right; once a pair of lower rank arises, the rest waits for it."""
+        data, border, rank_of = self.data, self.border, self.ranks.get
+        ids, ends, before, pair_ranks, places = self.ids, self.ends, self.before, self.pair_ranks, self.places
         here.sort(reverse=True)
         while here:
             at = here.pop()
@@ -81,48 +165,52 @@ def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
             before[end] = at
             ids[at], ids[middle], pair_ranks[middle] = rank, -1, -1
             first = rank
-            new = -1 if border[end] else rank_of(data[at : ends[end]], -1)
-            pair_ranks[at] = new
-            if new >= 0:
-                first = min(first, new)
-                if new in places:
-                    places[new].append(at)
-                else:
-                    places[new] = [at]
-                    heappush(queue, new)
-            if not border[at]:
-                left = before[at]
-                pair_ranks[left] = new = rank_of(data[left:end], -1)
+            for left, new in (
+                (at, -1 if border[end] else rank_of(data[at : ends[end]], -1)),
+                (before[at], -1 if border[at] else rank_of(data[before[at] : end], -1)),
+            ):
+                if left == at or not border[at]:
+                    pair_ranks[left] = new
                 if new >= 0:
                     first = min(first, new)
                     if new in places:
                         places[new].append(left)
                     else:
                         places[new] = [left]
-                        heappush(queue, new)
+                        heappush(self.queue, new)
             if first < rank and here:
-                # A new pair comes first; the rest of this one waits.
                 places[rank] = here
-                heappush(queue, rank)
+                heappush(self.queue, rank)
                 break
-    tokens = np.asarray(ids, dtype=np.int32)
-    counts = np.concatenate([[0], np.cumsum(tokens >= 0)])[edges].tolist()
-    merged = tokens[tokens >= 0].tobytes()
-    rest = iter(merged[4 * i : 4 * j] for i, j in zip(counts, counts[1:]))
+
+
+def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], table: PairTable | None = None) -> list[bytes]:
+    """The token ids of each piece, as bytes of 32-bit integers.
+
+    Within a piece the pair of lowest rank is always merged first, and of equal
+    pairs the leftmost. A piece that is a token itself is that token, even where
+    merges would not lead to it.
+    """
+    whole = [ranks.get(piece) for piece in pieces]
+    parted = [piece for piece, rank in zip(pieces, whole) if rank is None]
+    rest = iter(Replay(parted, ranks, table or PairTable(ranks)).run())
     return [next(rest) if rank is None else rank.to_bytes(4, sys.byteorder) for rank in whole]
 
 
 def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their token ids that remembers the pieces it has seen."""
     split = regex.compile(pattern).findall
-    known = _remembered.setdefault(hash((pattern, frozenset(ranks.items()))), {})
+    key = hash((pattern, frozenset(ranks.items())))
+    if key not in _remembered:
+        _remembered[key] = PairTable(ranks), {}
+    table, known = _remembered[key]
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         pieces = [split(text) for text in texts]
         if len(known) > REMEMBERED_PIECES:
             known.clear()
         new = list(set(chain.from_iterable(pieces)).difference(known))
-        known.update(zip(new, replay_merges([piece.encode() for piece in new], ranks)))
+        known.update(zip(new, replay_merges([piece.encode() for piece in new], ranks, table)))
         return [np.frombuffer(b"".join(map(known.__getitem__, found)), dtype=np.int32) for found in pieces]
 
     return encode
