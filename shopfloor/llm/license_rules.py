@@ -1,8 +1,9 @@
 """License detection with ordered signature rules.
 
 A rule is a regular expression over the words of a text, with the label it
-proves, a confidence and a priority. The rules are the licences of ``LICENSES``
-in each wording of ``WORDINGS`` (several hundred). Most texts are never tried:
+proves, a confidence and a priority. The rules are passages of licence texts and
+file headers (``TEXTS``), and the licences of ``LICENSES`` in each wording of
+``WORDINGS`` (several hundred). Most texts are never tried:
 a rule runs only where a word of the text begins with its keyword, as a word of
 each of its matches does. Of overlapping detections, one that lies inside a detection
 of higher priority is suppressed, so "gnu lesser general public license" is not
@@ -87,6 +88,27 @@ WORDINGS = [
     (0.7, "NAME (license|licence)( version [1-4]( 0| 1)?)?"),
 ]
 
+# Label, keyword and wording of licence texts and file headers.
+TEXTS = [
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("isc", "permission", "permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("apache-2.0", "compliance", "apache license version 2 0( the license)? you may not use this file except in compliance with the license"),
+    ("apache-2.0", "apache", "apache license version 2 0 january 2004"),
+    ("agpl", "affero", "redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("lgpl", "lesser", "redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("gpl", "redistribute", "redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gpl", "copyleft", "the gnu general public license is a free copyleft license for software"),
+    ("mpl-2.0", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2.0", "eclipse", "made available under the terms of the eclipse public license( v)? 2 0"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("bsl-1.0", "boost", "boost software license version 1 0 august 17th 2003"),
+    ("wtfpl", "fuck", "do what the fuck you want to public license"),
+    ("cc0-1.0", "waived", "has waived all copyright and related or neighboring rights"),
+]
+
 # Rules that name no licence.
 GENERAL_RULES = [
     ("all-rights-reserved", "reserved", 0.6, "all rights reserved"),
@@ -105,8 +127,9 @@ def signature_rules() -> list[tuple[int, str, str, float, str]]:
         for label, keyword, name in LICENSES
     ]
     versions = [(0.75, label, keyword, name) for label, keyword, name in LICENSES if label[-1].isdigit()]
+    texts = [(1.0, label, keyword, wording) for label, keyword, wording in TEXTS]
     general = [(confidence, label, keyword, pattern) for label, keyword, confidence, pattern in GENERAL_RULES]
-    return [(i, label, keyword, confidence, pattern) for i, (confidence, label, keyword, pattern) in enumerate(named[: -len(LICENSES)] + versions + named[-len(LICENSES) :] + general)]
+    return [(i, label, keyword, confidence, pattern) for i, (confidence, label, keyword, pattern) in enumerate(texts + named[: -len(LICENSES)] + versions + named[-len(LICENSES) :] + general)]
 
 
 def _places(line: str, pattern: Column) -> Column:
@@ -162,7 +185,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         )
 
     base = F.concat(*[located(F.lit(label), F.lit(-1), F.lit(0.7), F.lit(phrase)) for label, phrase in BASE_PHRASES])
-    tried = F.filter(rules, lambda r: F.array_contains("keywords", r["keyword"]))
+    # The outer lambda holds the keywords, so they are searched for once and not for every rule.
+    tried = F.transform(F.array(F.col("keywords")), lambda ks: F.filter(rules, lambda r: F.array_contains(ks, r["keyword"])))[0]
     found = F.flatten(F.transform(tried, lambda r: located(r["label"], r["priority"], r["confidence"], r["pattern"])))
     docs = docs.select("doc_id", "n_words", base.alias("base"), found.alias("found"))
     inside = F.filter(
