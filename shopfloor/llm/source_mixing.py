@@ -34,8 +34,6 @@ from shopfloor.runtime import materialize
 
 DOMAINS = ("good", "low_quality", "toxic")
 TARGETS = {"good": 0.97, "low_quality": 0.03, "toxic": 0.0}
-# Lowest rate of a document that is not left out.
-LEAST_RATE = 0.1
 log = logging.getLogger(__name__)
 
 
@@ -74,19 +72,22 @@ def _rate(steps: Sequence[np.ndarray], domains: Sequence[str], least: Column) ->
 
 
 def fit_rates(
-    posteriors: DataFrame, targets: Mapping[str, float], budget: float = 1.0, tolerance: float = 1e-3
+    posteriors: DataFrame, targets: Mapping[str, float], budget: float = 1.0, tolerance: float = 1e-3,
+    least_rate: float = 0.1,
 ) -> DataFrame:
     """``posteriors`` with a column ``rate``.
 
     ``targets`` gives each domain's share of the budget, itself stated in
-    multiples of the corpus's tokens. Residuals are weighed by the inverse
+    multiples of the corpus's tokens. Only documents that more likely than not
+    belong to domains without a share can be left out; all others get
+    ``least_rate`` or more, which may be 0. Residuals are weighed by the inverse
     second moments of the probabilities, for which a step length of 1 is safe.
     Steps end within ``tolerance`` of all targets, or when the objective no
     longer falls; the gap that then remains is logged as a warning.
     """
     domains = list(targets)
     unwanted = sum((F.col(d) for d in domains if not targets[d]), F.lit(0.0)) > 0.5
-    least = F.when(unwanted, 0.0).otherwise(LEAST_RATE)
+    least = F.when(unwanted, 0.0).otherwise(least_rate)
     stay = F.when(~unwanted, F.col("tokens"))
     unavoidable = [F.sum(stay * F.col(d)) / F.nullif(F.sum(stay), F.lit(0)) if not targets[d] else F.lit(0.0) for d in domains]
     pairs = [(a, b) for a in domains for b in domains]

@@ -32,6 +32,7 @@ TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Señor Señora Г-н Г-ж
 # Letters and digits that may stand for one another.
 ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
+    "áéíóúàèùâêîôûäëïöü", "ÁÉÍÓÚÀÈÙÂÊÎÔÛÄËÏÖÜ", "çñ", "ÇÑ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
 ]
 _CLASS = {c: a for a in ALPHABETS for c in a}
@@ -102,7 +103,9 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         words = entity.split(" ")
         for i, word in enumerate(words):
             if names := _NAME_LIST.get(word):
-                words[i] = names[permute([names.index(word)], [len(names)], key, f"{names[0]}")[0]]
+                # At least one place on, so that no name stays as it is.
+                step = 1 + _number(key, kind, names[0]) % (len(names) - 1)
+                words[i] = names[(names.index(word) + step) % len(names)]
             elif word.rstrip(".") not in TITLES:
                 words[i] = _letters(word, key, kind)
         return " ".join(words)

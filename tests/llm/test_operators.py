@@ -274,3 +274,26 @@ def test_short_passwords_and_later_places_are_judged(spark):
     assert {(r.doc_id, r.candidate) for r in candidates(documents).collect()} == {(1, "Winter2024!"), (2, both), (3, "hunter2x")}
     found = {r.doc_id: r for r in scan_secrets(documents, findings).collect()}
     assert found[2].is_secret and found[2].times == 2 and found[2].before.endswith("password: ")
+
+
+def test_no_key_leaves_a_first_name_unchanged():
+    from shopfloor.llm.surrogates import FIRST_NAMES, surrogate
+
+    for i in range(300):
+        key = str(i).encode()
+        for names in FIRST_NAMES.values():
+            new = [surrogate("name", name, key) for name in names]
+            assert all(a != b for a, b in zip(names, new)) and sorted(new) == sorted(names)
+
+
+def test_licence_texts_are_recognised(spark):
+    from shopfloor.llm.license_rules import scan_licenses
+
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in scan_licenses(documents).collect()}
+    assert all(label in found[i] for i, label in enumerate(texts))
