@@ -12,8 +12,7 @@ Hamming distance of short bit sketches, and are then verified on the sets
 themselves. Links serve to find groups, so a pair whose ends are already
 connected needs no test. First each node is tested with a few hubs, one for
 each key, which connects the bulk of every group at a cost linear in its size.
-Then the candidate pairs between different groups are tested, each group's
-closest first, until none is left.
+Then all candidate pairs that are still between different groups are tested.
 """
 
 from __future__ import annotations
@@ -35,11 +34,9 @@ from shopfloor.llm.rows import free_name, row_key
 from shopfloor.runtime import lookup_side, materialize, row_count_at_most
 
 SKETCH_LONGS = 16
-# Turns in which nodes are tested with hubs only, and hubs for each node.
+# Turns in which nodes are tested with hubs only; of a node's hubs that share most keys, the closest is tested.
 HUB_TURNS = 3
-HUBS = 2
-# Turns in which each group's closest pair is tested, before all that are left.
-CLOSEST_TURNS = 4
+HUBS = 10
 # Broadcasts stay within some 40 MB: ids, sketches of 128 bytes, and set members of 8 bytes.
 BROADCAST_NODES = 500_000
 BROADCAST_SKETCHES = 250_000
@@ -155,35 +152,36 @@ def _sketch_tested(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataF
 
 
 def _similar(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+    """The groups (group_a, group_b) of the pairs whose sets are similar enough.
 
-    If the sets of all nodes in ``near`` are small together, they are broadcast;
-    otherwise both sets of each pair are brought together by a shuffle.
+    If the sets of the nodes ``a`` are small together, they are broadcast and each
+    set of a node ``b`` is compared where it is read; otherwise both sets of each
+    pair are brought together by a shuffle.
     """
-    near = near.select("a", "b", "n_a", "n_b")
-    nodes = near.select(F.col("a").alias("node"), F.col("n_a").alias("n")).union(near.select("b", "n_b")).distinct()
-    if (nodes.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_MEMBERS:
-        wanted = sets.select("node", "members").join(F.broadcast(nodes.select("node")), "node", "left_semi").dropDuplicates(["node"])
-        both = near
-        for x in ("a", "b"):
-            both = both.join(F.broadcast(wanted.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}"))), x)
+    pair = ["a", "b", "n_a", "n_b", "group_a", "group_b"]
+    first = near.select("a", "n_a").distinct()
+    if (first.agg(F.sum("n_a")).first()[0] or 0) <= BROADCAST_MEMBERS:
+        sides = {x: sets.select(F.col("node").alias(x), F.col("members").alias(f"members_{x}")) for x in ("a", "b")}
+        known = sides["a"].join(F.broadcast(first.select("a")), "a", "left_semi").dropDuplicates(["a"])
+        both = sides["b"].join(lookup_side(near, row_count_at_most(near, BROADCAST_NODES)), "b").join(F.broadcast(known), "a")
     else:
         ends = near.select("*", F.explode(F.array("a", "b")).alias("node"))
         members = sets.select("node", "members").join(lookup_side(ends, row_count_at_most(ends, BROADCAST_NODES)), "node")
-        both = members.groupBy("a", "b", "n_a", "n_b").agg(
+        both = members.groupBy(*pair).agg(
             *[F.first(F.when(F.col("node") == F.col(x), F.col("members")), ignorenulls=True).alias(f"members_{x}") for x in ("a", "b")]
         )
     total, shared = F.col("n_a") + F.col("n_b"), F.size(F.array_intersect("members_a", "members_b"))
-    return both.where(100 * shared >= percent * (total - shared)).select("a", "b")
+    return both.where(100 * shared >= percent * (total - shared)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
 
 
 def _hub_pairs(grouped: DataFrame, turn: int) -> DataFrame:
     """Each node (b) with the few hubs (a) that share most keys with it; every key has one hub for each turn."""
     hub = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("hub")
     near = grouped.join(grouped.groupBy("key").agg(hub), "key").where("hub.component <> component")
-    near = near.groupBy(F.col("hub.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
+    ends = [F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.component").alias("group_a"), F.col("component").alias("group_b")]
+    near = near.groupBy(*ends).agg(F.count("*").alias("shared"))
     best = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
-    return near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= HUBS).select("a", "b")
+    return near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= HUBS).drop("shared", "place")
 
 
 def _pairs_between_groups(grouped: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -205,6 +203,14 @@ def _pairs_between_groups(grouped: DataFrame, sketches: DataFrame, percent: int)
     return left.join(right, between).select("a", "b", "group_a", "group_b")
 
 
+def _joined_groups(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` (node, component) with the components renamed that ``joined`` (node, component) connects."""
+    joined = materialize(joined.select(F.col("node").alias("component"), F.col("component").alias("root")))
+    fits = row_count_at_most(joined, BROADCAST_NODES)
+    renamed = groups.join(lookup_side(joined, fits), "component", "left")
+    return materialize(renamed.select("node", F.coalesce("root", "component").alias("component")))
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, text_hash, n_shingles, ``component`` and ``component_id`` of every document row.
 
@@ -225,31 +231,19 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     sets = materialize(_sets(documents, owners, words))
     sketches = materialize(sets.select("node", "n", "sketch").dropDuplicates(["node"]))
 
-    links = keyed.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    groups = keyed.select("node", F.col("node").alias("component")).limit(0)
-    tested = links
-    turn = 0
-    while True:
-        grouped = keyed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        grouped = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
+    groups = materialize(keyed.select("node").distinct().withColumn("component", F.col("node")))
+    pair = F.struct("a", "b", "n_a", "n_b", "group_a", "group_b")
+    for turn in range(HUB_TURNS + 1):
+        grouped = keyed.join(lookup_side(groups, row_count_at_most(groups, BROADCAST_NODES)), "node")
         if turn < HUB_TURNS:
-            near = _sketch_tested(_hub_pairs(grouped, turn).join(tested, ["a", "b"], "left_anti"), sketches, percent)
+            near = _sketch_tested(_hub_pairs(grouped, turn), sketches, percent)
+            near = near.groupBy("b").agg(F.min_by(pair, F.struct("apart", "a")).alias("pair")).select("pair.*")
         else:
-            near = _sketch_tested(_pairs_between_groups(grouped, sketches, percent), sketches, percent).join(tested, ["a", "b"], "left_anti")
-            if turn < HUB_TURNS + CLOSEST_TURNS:
-                closest = F.min_by(F.struct("a", "b", "n_a", "n_b"), F.struct("apart", "a", "b")).alias("pair")
-                near = near.withColumn("group", F.explode(F.array("group_a", "group_b")))
-                near = near.groupBy("group").agg(closest).select("pair.*")
-        near = materialize(near.select("a", "b", "n_a", "n_b").distinct())
-        turn += 1
-        if near.isEmpty():
-            if turn > HUB_TURNS:
-                break
-            continue
-        tested = tested.union(near.select("a", "b")).union(near.select("b", "a"))
-        links = materialize(links.union(_similar(near, sets, percent)))
-        groups = connected_components(links)
+            mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            grouped = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
+            near = _sketch_tested(_pairs_between_groups(grouped, sketches, percent), sketches, percent)
+        near = materialize(near.select(pair.alias("pair")).distinct().select("pair.*"))
+        groups = _joined_groups(groups, connected_components(_similar(near, sets, percent)))
 
     named = hashed.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
