@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.runtime import materialize
+
 CANDIDATE = r"[A-Za-z0-9_/+=\-]{16,}"
 # A value of 6 characters or more after a word that announces a secret: in double quotes, single quotes, or assigned.
 ASSIGNED = (
@@ -98,17 +100,25 @@ def candidates(documents: DataFrame, path: str = "source") -> DataFrame:
     return found.select("doc_id", "text_hash", "candidate", "before", "path", times.alias("times"))
 
 
-def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel:
-    """A forest fitted to labelled findings: candidate, before, path, is_secret (0 or 1)."""
+def train_forest(findings: DataFrame, trees: int = 20, depth: int = 6) -> PipelineModel | None:
+    """A forest fitted to labelled findings: candidate, before, path, is_secret (0 or 1).
+
+    None if they aren't of both kinds, as there is nothing to learn from then.
+    """
     known = findings.where("candidate is not null and is_secret is not null")
-    known = known.orderBy(F.xxhash64("candidate", "before", "path")).limit(MAX_FINDINGS)
+    # Written once: the forest reads its findings several times.
+    known = materialize(known.orderBy(F.xxhash64("candidate", "before", "path")).limit(MAX_FINDINGS))
+    if known.select(F.col("is_secret").cast("double")).distinct().count() < 2:
+        return None
     rows = with_features(known).withColumn("label", F.col("is_secret").cast("double"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
-def judge(model: PipelineModel, found: DataFrame) -> DataFrame:
-    """``found`` with the forest's ``probability`` that a candidate is a secret."""
+def judge(model: PipelineModel | None, found: DataFrame) -> DataFrame:
+    """``found`` with the forest's ``probability`` that a candidate is a secret; 1 without a forest."""
+    if model is None:
+        return found.withColumn("probability", F.lit(1.0))
     scored = model.transform(with_features(found))
     return scored.withColumn("probability", vector_to_array("probability")[1]).select(*found.columns, "probability")
 
@@ -117,7 +127,8 @@ def scan_secrets(documents: DataFrame, findings: DataFrame, least: float = 0.5)
     """Candidates of all documents with ``probability`` and ``is_secret``.
 
     A candidate with several places in a document has the highest probability of them, and the text before that place.
-    A null text has no candidates; a null path counts as empty.
+    A null text has no candidates; a null path counts as empty. Without findings of
+    both kinds no candidate is ruled out. An empty table of documents gives no rows.
     """
     judged = judge(train_forest(findings), candidates(documents))
     best = judged.groupBy("doc_id", "text_hash", "candidate", "path").agg(

@@ -297,3 +297,12 @@ def test_licence_texts_are_recognised(spark):
     documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     found = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in scan_licenses(documents).collect()}
     assert all(label in found[i] for i, label in enumerate(texts))
+
+
+def test_findings_of_one_kind_rule_nothing_out(spark):
+    # The credential is made up for this test.
+    documents = spark.createDataFrame([(1, 'password = "Winter2024!"', "a")], "doc_id long, text string, source string")
+    for rows in ([], [("abc123", "commit ", "a", 0)]):
+        findings = spark.createDataFrame(rows, "candidate string, before string, path string, is_secret int")
+        assert [(r.candidate, r.is_secret) for r in scan_secrets(documents, findings).collect()] == [("Winter2024!", True)]
+    assert scan_secrets(documents.limit(0), findings).isEmpty()
