@@ -23,7 +23,7 @@ from shopfloor.operators import records as REC
 from shopfloor.operators import reports as D
 from shopfloor.operators import star_build as T
 from shopfloor.operators import validation as V
-from shopfloor.operators.wide import wide_rows
+from shopfloor.operators.wide import only_machines, wide_rows
 from shopfloor.plans import mend as MD
 from shopfloor.plans import merge as MG
 from shopfloor.plans import refresh as RF
@@ -35,8 +35,10 @@ from shopfloor.sources.star import read_star, table_path
 from shopfloor.sources.store import TableStore, default_root
 
 
-def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wide_rows(read_star(spark, tables_dir))
+def _wide(spark: SparkSession, tables_dir: str, machines: list[str] | None = None) -> DataFrame:
+    """The reporting rows, of the chosen machine ids only if there are any."""
+    star = read_star(spark, tables_dir)
+    return wide_rows(star if machines is None else only_machines(star, machines))
 
 
 # Analytical queries over the stored star.
@@ -121,24 +123,24 @@ def monthly_oee_trend(spark: SparkSession, tables_dir: str, target: float = 85.0
 
 def machine_components(spark: SparkSession, tables_dir: str, machines: list[str] | None = None) -> DataFrame:
     """Availability, performance, quality and OEE of the chosen machines."""
-    return D.machine_components(_wide(spark, tables_dir), machines)
+    return D.machine_components(_wide(spark, tables_dir, machines), machines)
 
 
 def machine_shift_oee(spark: SparkSession, tables_dir: str, machines: list[str] | None = None) -> DataFrame:
     """OEE by shift over the chosen machines."""
-    return D.machine_shift_oee(_wide(spark, tables_dir), machines)
+    return D.machine_shift_oee(_wide(spark, tables_dir, machines), machines)
 
 
 def machine_downtime_reasons(spark: SparkSession, tables_dir: str,
                              machines: list[str] | None = None) -> DataFrame:
     """Downtime hours by reason over the chosen machines."""
-    return D.machine_downtime_reasons(_wide(spark, tables_dir), machines)
+    return D.machine_downtime_reasons(_wide(spark, tables_dir, machines), machines)
 
 
 def machine_monthly_trend(spark: SparkSession, tables_dir: str, machines: list[str] | None = None,
                           target: float = 85.0) -> DataFrame:
     """Monthly OEE of each chosen machine against the world-class target."""
-    return D.machine_monthly_trend(_wide(spark, tables_dir), machines, target)
+    return D.machine_monthly_trend(_wide(spark, tables_dir, machines), machines, target)
 
 
 def shift_gap_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

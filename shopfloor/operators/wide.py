@@ -8,6 +8,8 @@ analytical query aggregates these rows.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,17 @@ def wide_rows(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> D
     )
 
 
+def only_machines(star: Star, machines: list[str]) -> Star:
+    """The star with the chosen machine ids only.
+
+    Their keys filter the fact where it is read, so the de-duplication shuffles
+    no row of other machines. The keys are as few as the ids asked for.
+    """
+    chosen = star.dim_machine.where(F.col("MACHINE_ID").isin(list(machines)))
+    facts = star.fact_oee_daily.join(F.broadcast(chosen.select("MACHINE_SK")), "MACHINE_SK", "left_semi")
+    return replace(star, dim_machine=chosen, fact_oee_daily=facts)
+
+
 def slice_machines(wide: DataFrame, machines: list[str] | None) -> DataFrame:
     """Keep the rows of the chosen machine ids (exact match); None keeps every machine."""
     if machines is None:

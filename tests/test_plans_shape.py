@@ -28,3 +28,17 @@ def test_slicer_filter_reaches_the_dimension_scan(spark, capsys):
     plan = _plan(J.machine_components(spark, tables_dir("sf0.01"), machines=["M000001", "M000002"]), capsys)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "MACHINE_ID" in line]
     assert pushed and "In(MACHINE_ID" in pushed[0]
+
+
+def test_slicer_drops_other_machines_before_the_fact_is_shuffled(spark, capsys):
+    folder, ids = tables_dir("sf0.001"), ["M000001", "M000002"]
+    sliced = J.machine_components(spark, folder, ids)
+    everything = J.machine_components(spark, folder)
+    keys = [r["MACHINE_SK"] for r in spark.read.parquet(f"{folder}/dim_machine.parquet").collect() if r["MACHINE_ID"] in ids]
+    assert keys and sorted(sliced.collect()) == sorted(r for r in everything.collect() if r["MACHINE_SK"] in keys)
+    assert J.machine_components(spark, folder, []).isEmpty()
+    capsys.readouterr()
+    J.machine_components(spark, folder, ids).explain()
+    # The plan is printed from its last step to its first.
+    plan = capsys.readouterr().out
+    assert plan.rindex("hashpartitioning(FACT_SK") < plan.index("LeftSemi")
