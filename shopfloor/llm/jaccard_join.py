@@ -8,8 +8,8 @@ difference. Sets as similar as asked differ in at most ``d`` members, with
 least one part agrees (pigeonhole), and a join on parts finds every such pair.
 
 Sets that are equal count as one node. Candidates pass a second bound, the
-Hamming distance of short bit sketches, and are then verified on the sets
-themselves. Links serve to find groups, so a pair whose ends are already
+Hamming distance of short bit sketches, and a third one by sketches as long as
+their sets need, and are then verified on the sets themselves. Links serve to find groups, so a pair whose ends are already
 connected needs no test. First each node is tested with a few hubs, one for
 each key, which connects the bulk of every group at a cost linear in its size.
 Then all candidate pairs that are still between different groups are tested.
@@ -24,7 +24,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -87,12 +87,22 @@ def set_keys(members: np.ndarray, bands: list[int], percent: int) -> np.ndarray:
     return keys
 
 
-def bit_sketch(members: np.ndarray) -> np.ndarray:
-    """Parities of how many members fall on each of the sketch's bits."""
-    bits = np.bincount((members & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+def bit_sketch(members: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """Parities of how many members fall on each of the sketch's bits; ``longs`` is a power of two."""
+    bits = np.bincount((members & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(members: np.ndarray, percent: int) -> np.ndarray:
+    """A sketch with 8 to 16 bits for each member that a similar set may lack or add.
+
+    Few differences then fall on the same bit, so that nearly all pairs that are
+    not similar enough differ in too many bits.
+    """
+    least = 8 * most_different(2 * len(members), percent) / 64
+    return bit_sketch(members, 1 << max(0, math.ceil(math.log2(max(1, least)))))
+
+
 def text_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text."""
     for begin, end in chunks(texts):
@@ -123,20 +133,26 @@ def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInPandas(hashed, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>")
 
 
-def _sets(documents: DataFrame, owners: DataFrame, words: int) -> DataFrame:
-    """(node, n, sketch, members) read from one document of each node."""
+def _sets(documents: DataFrame, owners: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, n, sketch, long_sketch, members) read from one document of each node."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(text_sets([(t or b"").lower() for t in batch["text"]], words))
             yield pd.DataFrame(
-                {"node": batch["node"], "n": [len(s) for s in sets], "sketch": [bit_sketch(s) for s in sets], "members": [s.view(np.int64) for s in sets]}
+                {
+                    "node": batch["node"],
+                    "n": [len(s) for s in sets],
+                    "sketch": [bit_sketch(s) for s in sets],
+                    "long_sketch": [long_sketch(s, percent) for s in sets],
+                    "members": [s.view(np.int64) for s in sets],
+                }
             )
 
     fits = row_count_at_most(owners, BROADCAST_NODES)
     texts = documents.select(row_key().alias("row"), F.col("text").cast("binary").alias("text"))
     rows = texts.join(lookup_side(owners, fits), "row").select("node", "text")
-    return rows.mapInPandas(read, "node long, n long, sketch array<long>, members array<long>")
+    return rows.mapInPandas(read, "node long, n long, sketch array<long>, long_sketch array<long>, members array<long>")
 
 
 def _sketch_tested(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -151,6 +167,31 @@ def _sketch_tested(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataF
     return pairs.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
 
 
+def _long_sketch_tested(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` less those that their long sketches rule out.
+
+    Sizes of similar sets differ so little that one sketch is at most twice as
+    long as the other; its halves are then joined by XOR, which gives the sketch
+    of half the length.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = sketches.select("node", "long_sketch").join(lookup_side(ends, row_count_at_most(ends, BROADCAST_NODES)), "node", "left_semi")
+    known = materialize(known)
+    fits = (known.agg(F.sum(F.size("long_sketch"))).first()[0] or 0) <= BROADCAST_MEMBERS
+    tested = pairs
+    for x in ("a", "b"):
+        tested = tested.join(lookup_side(known.select(F.col("node").alias(x), F.col("long_sketch").alias(f"long_{x}")), fits), x)
+    length = F.least(F.size("long_a"), F.size("long_b"))
+
+    def halved(sketch: str) -> Column:
+        halves = F.zip_with(F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > length, halves).otherwise(F.col(sketch))
+
+    bits = F.zip_with(halved("long_a"), halved("long_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return tested.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select(pairs.columns)
+
+
 def _similar(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups (group_a, group_b) of the pairs whose sets are similar enough.
 
@@ -228,8 +269,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     keyed = materialize(keyed.where("low < high").select("key", "node").distinct())
     owners = hashed.join(keyed.select("node").distinct(), "node", "left_semi").groupBy("node")
     owners = owners.agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
-    sets = materialize(_sets(documents, owners, words))
-    sketches = materialize(sets.select("node", "n", "sketch").dropDuplicates(["node"]))
+    sets = materialize(_sets(documents, owners, words, percent))
+    sketches = materialize(sets.select("node", "n", "sketch", "long_sketch").dropDuplicates(["node"]))
 
     groups = materialize(keyed.select("node").distinct().withColumn("component", F.col("node")))
     pair = F.struct("a", "b", "n_a", "n_b", "group_a", "group_b")
@@ -243,6 +284,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             grouped = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
             near = _sketch_tested(_pairs_between_groups(grouped, sketches, percent), sketches, percent)
         near = materialize(near.select(pair.alias("pair")).distinct().select("pair.*"))
+        near = materialize(_long_sketch_tested(near, sketches, percent))
         groups = _joined_groups(groups, connected_components(_similar(near, sets, percent)))
 
     named = hashed.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
