@@ -1,10 +1,10 @@
 """Turning reply trees into formatted conversations.
 
 Messages point to the message they answer. Every leaf stands for one path from
-its root; paths are built by self-joins that double their length each time, so
-a thread of n messages takes log2(n) joins. Paths are ranked by the summed
-score of their messages, and each chosen one is written with a template that
-marks turns. A template mark inside a text gets one more backslash in front,
+its root. Self-joins double the distance between a message and the ancestor it
+knows, so a thread of n messages takes log2(n) joins. They also sum the scores
+on the way, by which paths are ranked. Only the chosen paths are then listed
+message by message, and written with a template that marks turns. A template mark inside a text gets one more backslash in front,
 which reading takes away again, so that texts come back unchanged.
 """
 
@@ -17,45 +17,58 @@ from pyspark.sql.window import Window
 from shopfloor.runtime import materialize
 
 LEARNED_ROLE = "assistant"
-# Paths of up to 2 ** 20 messages; beyond that the links must form a cycle.
-MAX_DOUBLINGS = 20
 
 
-def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
-    """(tree_id, leaf_id, path, path_score) for each leaf; ``path`` lists message ids from the root.
+def _unique(messages: DataFrame) -> DataFrame:
+    """One message for each id of a tree, the smallest by parent, score, role and text."""
+    rest = F.struct("parent_id", "score", "role", "text")
+    return messages.groupBy("tree_id", "message_id").agg(F.min(rest).alias("rest")).select("tree_id", "message_id", "rest.*")
 
-    ``messages`` has tree_id, message_id (unique in its tree), parent_id and
-    score. A parent that is null or missing makes its child a root.
-    """
-    ids = messages.select("tree_id", F.col("message_id").alias("parent_id"))
-    known = messages.join(ids, ["tree_id", "parent_id"], "left_semi").select("tree_id", "message_id", F.col("parent_id").alias("up"))
-    parts = messages.select("tree_id", "message_id", F.array("message_id").alias("path"), F.coalesce("score", F.lit(0.0)).alias("path_score"))
-    parts = materialize(parts.join(known, ["tree_id", "message_id"], "left"))
-    leaves = messages.join(known.select("tree_id", F.col("up").alias("message_id")), ["tree_id", "message_id"], "left_anti")
-    leaves = leaves.select("tree_id", "message_id")
-    for _ in range(MAX_DOUBLINGS):
-        if parts.where("up is not null").isEmpty():
-            break
-        above = parts.select("tree_id", F.col("message_id").alias("up"), F.col("path").alias("above"), F.col("path_score").alias("s"), F.col("up").alias("next"))
-        joined = parts.join(above, ["tree_id", "up"], "left")
-        parts = materialize(
-            joined.select(
-                "tree_id",
-                "message_id",
-                F.when(F.col("above").isNull(), F.col("path")).otherwise(F.concat("above", "path")).alias("path"),
-                (F.col("path_score") + F.coalesce("s", F.lit(0.0))).alias("path_score"),
-                F.col("next").alias("up"),
-            )
-        )
-    else:
-        raise ValueError("replies form a cycle")
-    return parts.join(leaves, ["tree_id", "message_id"]).select("tree_id", F.col("message_id").alias("leaf_id"), "path", "path_score")
 
+def ancestor_jumps(messages: DataFrame) -> list[DataFrame]:
+    """Tables (tree_id, message_id, up, path_score), of which number k leads 2 ** k messages up.
 
-def best_paths(paths: DataFrame, per_tree: int) -> DataFrame:
-    """The ``per_tree`` paths of each tree with the highest score; ties go to the smaller leaf id."""
-    order = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), "leaf_id")
-    return paths.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_tree).drop("place")
+    ``up`` is null above the root; ``path_score`` sums the messages on the way.
+    In the last table every message that has a root is past it, and any other
+    one hangs on a cycle.
+    """
+    ids = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
+    first = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("path_score"))
+    first = first.join(ids, ["tree_id", "parent_id"], "left").select("tree_id", "message_id", "up", "path_score")
+    jumps = [materialize(first)]
+    largest = jumps[0].groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    while 2 ** (len(jumps) - 1) < largest and not jumps[-1].where("up is not null").isEmpty():
+        above = jumps[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("path_score").alias("s"))
+        score = (F.col("path_score") + F.coalesce("s", F.lit(0.0))).alias("path_score")
+        joined = jumps[-1].join(above, ["tree_id", "up"], "left")
+        jumps.append(materialize(joined.select("tree_id", "message_id", F.col("next").alias("up"), score)))
+    return jumps
+
+
+def best_leaves(jumps: list[DataFrame], per_tree: int) -> DataFrame:
+    """(tree_id, leaf_id, path_score) of each tree's ``per_tree`` best paths; ties go to the smaller leaf id."""
+    answered = jumps[0].select("tree_id", F.col("up").alias("message_id")).where("message_id is not null")
+    leaves = jumps[-1].where("up is null").join(answered, ["tree_id", "message_id"], "left_anti")
+    order = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), "message_id")
+    best = leaves.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_tree)
+    return best.select("tree_id", F.col("message_id").alias("leaf_id"), "path_score")
+
+
+def path_messages(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``leaves`` with one row for each message on the path to the root, ``height`` messages above the leaf.
+
+    Each jump, the longest first, adds to every message found so far the one
+    that far above it (the last table leads past every root). Heights are sums of different powers of two, so each
+    message is found once.
+    """
+    found = leaves.select("*", F.col("leaf_id").alias("message_id"), F.lit(0).alias("height"))
+    for k in reversed(range(len(jumps) - 1)):
+        joined = found.join(jumps[k].where("up is not null").select("tree_id", "message_id", "up"), ["tree_id", "message_id"], "left")
+        own = F.struct("message_id", "height")
+        above = F.struct(F.col("up").alias("message_id"), (F.col("height") + 2**k).alias("height"))
+        both = F.when(F.col("up").isNull(), F.array(own)).otherwise(F.array(own, above))
+        found = joined.select(*leaves.columns, F.inline(both))
+    return found
 
 
 def escape(text: Column) -> Column:
@@ -87,10 +100,15 @@ def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages`` has tree_id, message_id, parent_id, role, text and score; more
     columns are ignored. Returns tree_id, leaf_id, path_score, ``formatted``
     and ``loss_spans``: start (from 1) and length, in characters, of each text
-    of the assistant. A null text or role counts as empty.
+    of the assistant. A null text or role counts as empty. A parent that is null
+    or missing makes its child a root. Messages on or below a cycle of replies
+    have no root and are left out, as are those without a tree or an id. Of
+    messages with the same id in a tree, the smallest by parent, score, role and
+    text counts. An empty table gives no rows.
     """
-    chosen = best_paths(root_to_leaf_paths(messages), per_tree)
-    turns = chosen.select("tree_id", "leaf_id", "path_score", F.posexplode("path").alias("turn", "message_id"))
+    messages = _unique(messages)
+    jumps = ancestor_jumps(messages)
+    turns = path_messages(best_leaves(jumps, per_tree), jumps).withColumn("turn", -F.col("height"))
     turns = turns.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
     head = F.concat(F.lit("<turn "), _role_name(F.col("role")), F.lit(">\n"))
     turn = F.struct(
