@@ -1,29 +1,19 @@
 """Streaming daily OEE per machine, kept current as late and re-sent records arrive.
 
-Records stream in from landed files. State is kept per (machine, day) with
-``applyInPandasWithState``: for each shift of that day (the business key is
-date, machine, shift) only the latest version in file order counts. Whenever
-a record for a day arrives, that day's row is recomputed from its state and
-emitted; nothing is dropped for lateness. Each key's state holds at most a
-few shifts, and state is sharded by key across the stateful partitions.
-
-The sink is an append-only log of emitted rows tagged with their batch id;
-``current_monitor`` reads the newest row per (machine, day). A batch replayed
-after a restart appends the same rows under the same id, so the current view
-is unchanged: the sink is idempotent.
+Records stream in from landed files. A streaming aggregate keeps the latest
+version in file order of each business key (date, machine, shift), one small row
+of state for each. Versions that a batch changed are appended to a log;
+``current_monitor`` takes the latest version of each key from it and sums them
+by machine and day. Nothing is dropped for lateness. A batch replayed after a
+restart appends versions that the log already has, which changes no maximum:
+the sink is idempotent.
 """
 
 from __future__ import annotations
 
-import json
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopfloor.functions import measures as M
 from shopfloor.operators.records import current_records
@@ -34,109 +24,30 @@ MONITOR_COLUMNS = [
     "Machine_ID", "record_date", "planned_min", "run_min", "downtime_min", "actual_units",
     "good_units", "availability_pct", "performance_pct", "quality_pct", "oee_pct",
 ]
-MONITOR_SCHEMA = (
-    "Machine_ID string, record_date date, planned_min bigint, run_min bigint, downtime_min bigint, "
-    "actual_units bigint, good_units bigint, availability_pct double, performance_pct double, "
-    "quality_pct double, oee_pct double"
-)
-STATE_SCHEMA = "versions string"
-
-_MEASURES = ["Planned_Time_Min", "Run_Time_Min", "Downtime_Min", "Actual_Output_Units", "Good_Units",
-             "Theoretical_Max_Output"]
-_NULL_SHIFT = "\u0000"
-
-
-def _order_key(received_ns: int, source: str, row: int) -> list:
-    return [int(received_ns), source, int(row)]
-
-
-def _sum(values: list) -> int | None:
-    present = [v for v in values if v is not None]
-    return int(sum(present)) if present else None
-
-
-def _ratio(num, den) -> float | None:
-    if num is None or den is None or den == 0:
-        return None
-    return float(num) / float(den)
-
-
-def day_row(machine: str, day, versions: dict) -> dict:
-    """The monitor row of one machine-day from the latest version of each shift."""
-    recs = list(versions.values())
-
-    def col(i):
-        return [r[3 + i] for r in recs]
-
-    planned, run, downtime, actual, good, max_out = (col(i) for i in range(6))
-    complete = [
-        (a, p, m, r) for a, p, m, r in zip(actual, planned, max_out, run)
-        if a is not None and p is not None and m is not None and r is not None
-    ]
-    perf_num = _sum([a * p for a, p, _, _ in complete])
-    perf_den = _sum([m * r for _, _, m, r in complete])
-    s_planned, s_run, s_down, s_actual, s_good = (_sum(v) for v in (planned, run, downtime, actual, good))
-    a = _ratio(s_run, s_planned)
-    p = _ratio(perf_num, perf_den)
-    q = _ratio(s_good, s_actual)
-    a_pct, p_pct, q_pct = (None if x is None else 100.0 * x for x in (a, p, q))
-    if s_planned is not None and s_planned > 0 and s_actual == 0:
-        oee = 0.0
-    elif None in (a_pct, p_pct, q_pct):
-        oee = None
-    else:
-        oee = a_pct * p_pct * q_pct / 10000.0
-    return {
-        "Machine_ID": machine, "record_date": day, "planned_min": s_planned, "run_min": s_run,
-        "downtime_min": s_down, "actual_units": s_actual, "good_units": s_good,
-        "availability_pct": a_pct, "performance_pct": p_pct, "quality_pct": q_pct, "oee_pct": oee,
-    }
-
-
-def _none(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA or v is pd.NaT:
-        return None
-    return v
-
-
-def update_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new records of one machine-day into its state and emit the recomputed row."""
-    machine, day = key
-    versions = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        received = pd.to_datetime(pdf["Received_At"]).astype("int64")
-        for i in range(len(pdf)):
-            shift = _none(pdf["Shift"].iat[i])
-            slot = _NULL_SHIFT if shift is None else shift
-            order = _order_key(received.iat[i], pdf["Source_File"].iat[i], pdf["Row_In_File"].iat[i])
-            held = versions.get(slot)
-            if held is None or order > held[:3]:
-                values = [_none(pdf[c].iat[i]) for c in _MEASURES]
-                versions[slot] = order + [None if v is None else int(v) for v in values]
-    state.update((json.dumps(versions),))
-    yield pd.DataFrame([day_row(machine, day, versions)], columns=MONITOR_COLUMNS)
-
-
-def monitor_updates(records: DataFrame) -> DataFrame:
-    """Streaming (or batch) typed records -> updated machine-day rows."""
-    keyed = records.where(F.col("record_date").isNotNull() & F.col("Machine_ID").isNotNull()).select(
-        "Machine_ID", "record_date", "Shift", "Received_At", "Source_File", "Row_In_File", *_MEASURES
-    )
-    return keyed.groupBy("Machine_ID", "record_date").applyInPandasWithState(
-        update_day, MONITOR_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+RECORD_KEY = ["Machine_ID", "record_date", "Shift"]
+# The file order comes first, so that the largest struct is the latest version.
+VERSION_FIELDS = [
+    "Received_At", "Source_File", "Row_In_File", "Planned_Time_Min", "Run_Time_Min", "Downtime_Min",
+    "Actual_Output_Units", "Good_Units", "Defective_Units", "Theoretical_Max_Output",
+]
+
+
+def latest_versions(records: DataFrame) -> DataFrame:
+    """Streaming (or batch) typed records -> the latest ``version`` of each business key."""
+    keyed = records.where(F.col("record_date").isNotNull() & F.col("Machine_ID").isNotNull())
+    return keyed.groupBy(*RECORD_KEY).agg(F.max(F.struct(*VERSION_FIELDS)).alias("version"))
 
 
 def start_monitor(spark: SparkSession, landing_dir: str, log_path: str, checkpoint_path: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the monitor; emitted rows are appended to ``log_path`` with their batch id."""
+    """Start the monitor; versions that changed are appended to ``log_path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
+        batch.write.mode("append").parquet(log_path)
 
     records = type_lines(landed_stream(spark, landing_dir, max_files_per_trigger))
     writer = (
-        monitor_updates(records).writeStream.outputMode("update")
+        latest_versions(records).writeStream.outputMode("update")
         .foreachBatch(write).option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -144,18 +55,19 @@ def start_monitor(spark: SparkSession, landing_dir: str, log_path: str, checkpoi
 
 
 def current_monitor(spark: SparkSession, log_path: str) -> DataFrame:
-    """The newest emitted row per (machine, day)."""
+    """Each machine's daily OEE from the latest logged version of every business key."""
     log = spark.read.parquet(log_path)
-    latest = F.max_by(F.struct(*[c for c in MONITOR_COLUMNS if c not in ("Machine_ID", "record_date")]),
-                      "batch_id")
-    return log.groupBy("Machine_ID", "record_date").agg(latest.alias("_r")).select(
-        "Machine_ID", "record_date", "_r.*"
-    )
+    latest = log.groupBy(*RECORD_KEY).agg(F.max("version").alias("version"))
+    return _daily_oee(latest.select(*RECORD_KEY, "version.*"))
 
 
 def machine_daily_oee(records: DataFrame) -> DataFrame:
     """Batch equivalent of the monitor's final state, from typed records."""
-    current = current_records(records)
+    return _daily_oee(current_records(records))
+
+
+def _daily_oee(current: DataFrame) -> DataFrame:
+    """One row per machine and day from the counting record of each business key."""
     return (
         current.groupBy("Machine_ID", "record_date")
         .agg(

@@ -45,3 +45,9 @@ def test_monitor_final_state_equals_batch(spark, scratch_dir):
     assert_rows_match(spark_rows(got), spark_rows(want))
     row = [r for r in got.collect() if r["Machine_ID"] == "M002" and r["record_date"] == dt.date(2024, 1, 1)][0]
     assert row["actual_units"] == 300
+
+
+def test_monitor_keeps_its_state_without_python(spark):
+    records = SRC.typed_records(landed(spark, FIVE_ROWS, source="landing/PL01/2024-W01.csv", received=dt.datetime(2024, 1, 8)))
+    plan = monitor.latest_versions(records)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
