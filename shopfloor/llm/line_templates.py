@@ -27,17 +27,13 @@ from shopfloor.runtime import lookup_side, materialize, row_count_at_most
 
 VARIABLE = "<*>"
 LEADING_TOKENS = 3
-# Shorter lines recur by chance and are left alone.
-MIN_TOKENS = 3
-# Up to SHORT tokens a template needs the full number of documents, from LONG tokens on it needs two.
-SHORT, LONG = 10, 50
 # Hashes of leaves, or of their constants, that are broadcast at most (tens of MB).
 BROADCAST_LEAVES = 1_000_000
 # Each mask puts line hashes in another order. Another line that recurs as well may come first in one, hardly in all.
 ORDERS = (0, 1 << 62, -1 << 63, -1 << 62)
 
 
-def parsed_lines(documents: DataFrame) -> DataFrame:
+def parsed_lines(documents: DataFrame, min_tokens: int = 3) -> DataFrame:
     """One row for each line of enough tokens: row, line number, tokens, leaf and the signatures of the document's other lines."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     docs = documents.select(row_key().alias("row"), lines.alias("lines"))
@@ -54,7 +50,7 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
         "lines", lambda x: F.array_remove(F.split(F.regexp_replace(x, r"(?<!\S)[^\s\d]*+\d\S*+", VARIABLE), r"\s+"), "")
     )
     rows = docs.select("row", hashes.alias("hashes"), first_two.alias("first_two"), F.posexplode(tokens).alias("line", "tokens"))
-    rows = rows.where(F.size("tokens") >= MIN_TOKENS)
+    rows = rows.where(F.size("tokens") >= min_tokens)
     own = F.get("hashes", F.col("line"))
     others = [
         F.when(F.get(two, F.lit(0)) == own.bitwiseXOR(F.lit(m)), F.get(two, F.lit(1))).otherwise(F.get(two, F.lit(0)))
@@ -65,15 +61,16 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     return rows.withColumn("leaf", leaf)
 
 
-def _needed(min_documents: int) -> Column:
-    """How many documents a line's template must stand in."""
-    fewer = F.floor((F.size("tokens") - SHORT) * (min_documents - 2) / (LONG - SHORT))
+def _needed(min_documents: int, lengths: tuple[int, int]) -> Column:
+    """How many documents a line's template must stand in: all up to the first of ``lengths``, two from the second on."""
+    short, long = lengths
+    fewer = F.floor((F.size("tokens") - short) * (min_documents - 2) / (long - short))
     return F.least(F.lit(min_documents), F.greatest(F.lit(2), min_documents - fewer))
 
 
-def _recurring_leaves(lines: DataFrame, min_documents: int) -> DataFrame:
+def _recurring_leaves(lines: DataFrame, min_documents: int, lengths: tuple[int, int]) -> DataFrame:
     """Leaves found in enough different texts."""
-    texts = lines.groupBy("leaf", "row.text_hash").agg(F.max(_needed(min_documents)).alias("needed"))
+    texts = lines.groupBy("leaf", "row.text_hash").agg(F.max(_needed(min_documents, lengths)).alias("needed"))
     counts = texts.groupBy("leaf").agg(F.count("*").alias("texts"), F.max("needed").alias("needed"))
     return counts.where("texts >= needed").select("leaf", "needed")
 
@@ -96,10 +93,16 @@ def _recurring_templates(parsed: DataFrame, min_documents: int) -> DataFrame:
     return counts.where((F.col("texts") >= F.col("needed")) & differ).select("template", F.when(few, F.col("first")).alias("keeper"))
 
 
-def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_percent: int = 80) -> DataFrame:
-    """(row, line, template) of every line whose template recurs across documents."""
-    lines = parsed_lines(documents)
-    leaves = materialize(_recurring_leaves(lines, min_documents))
+def boilerplate_lines(
+    documents: DataFrame, min_documents: int = 10, constant_percent: int = 80, min_tokens: int = 3, lengths: tuple[int, int] = (10, 50)
+) -> DataFrame:
+    """(row, line, template) of every line whose template recurs across documents.
+
+    Lines of fewer than ``min_tokens`` tokens recur by chance and are left alone; with 1, all lines are judged. A
+    template of up to ``lengths[0]`` tokens needs ``min_documents`` documents, one of ``lengths[1]`` or more needs two.
+    """
+    lines = parsed_lines(documents, min_tokens)
+    leaves = materialize(_recurring_leaves(lines, min_documents, lengths))
     candidates = materialize(lines.join(lookup_side(leaves, row_count_at_most(leaves, BROADCAST_LEAVES)), "leaf"))
     fields = candidates.select("leaf", "needed", F.posexplode("tokens").alias("place", "token"))
     frequent = fields.groupBy("leaf", "needed", "place", "token").count().where("count >= needed")
@@ -118,16 +121,18 @@ def boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_pe
     return found.select("row", "line", "template")
 
 
-def drop_boilerplate_lines(documents: DataFrame, min_documents: int = 10, constant_percent: int = 80) -> DataFrame:
+def drop_boilerplate_lines(
+    documents: DataFrame, min_documents: int = 10, constant_percent: int = 80, min_tokens: int = 3, lengths: tuple[int, int] = (10, 50)
+) -> DataFrame:
     """The documents with their boilerplate lines removed, plus ``n_lines`` and ``n_dropped_lines``.
 
     All columns of the input stay (a column of the same name as a new one is
     replaced). Lines keep their order. A null text stays null and has no lines;
     a text that is all boilerplate becomes empty. Exact repeats of a document
-    row are treated alike.
+    row are treated alike. The parameters are those of ``boilerplate_lines``.
     """
     row, lines = free_name(documents, "row_key"), free_name(documents, "dropped_lines")
-    dropped = boilerplate_lines(documents, min_documents, constant_percent)
+    dropped = boilerplate_lines(documents, min_documents, constant_percent, min_tokens, lengths)
     dropped = dropped.groupBy(F.col("row").alias(row)).agg(F.collect_set("line").alias(lines))
     joined = documents.withColumn(row, row_key()).join(dropped, row, "left")
     all_lines = F.split("text", "\n")
