@@ -369,14 +369,14 @@ FROM g
 
 def same_type_comparison(wide: DataFrame) -> DataFrame:
     """Each machine's downtime against the least-downtime machine of its type."""
-    by_type = Window.partitionBy("MACHINE_TYPE")
+    machines = grouped_sums(wide, ["MACHINE_SK", "MACHINE_TYPE", "MACHINE_NAME"]).select(
+        "MACHINE_SK", "MACHINE_TYPE", "MACHINE_NAME",
+        M.downtime_hours().alias("downtime_hours"), M.unplanned_pct().alias("unplanned_pct"),
+    )
+    # A few types hold all machines: their minima are partial aggregates, joined back, not windows of one task each.
+    least = machines.groupBy(F.col("MACHINE_TYPE").alias("of_type")).agg(F.min("downtime_hours").alias("type_min_hours"))
     return (
-        grouped_sums(wide, ["MACHINE_SK", "MACHINE_TYPE", "MACHINE_NAME"])
-        .select(
-            "MACHINE_SK", "MACHINE_TYPE", "MACHINE_NAME",
-            M.downtime_hours().alias("downtime_hours"), M.unplanned_pct().alias("unplanned_pct"),
-        )
-        .withColumn("type_min_hours", F.min("downtime_hours").over(by_type))
+        machines.join(least, F.col("MACHINE_TYPE").eqNullSafe(F.col("of_type")), "left").drop("of_type")
         .withColumn("times_type_min", F.try_divide(F.col("downtime_hours"), F.col("type_min_hours")))
     )
 
