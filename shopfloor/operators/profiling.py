@@ -17,7 +17,7 @@ from shopfloor.functions.text import null_if_token, sql_null_if_token
 from shopfloor.schema import (
     BUSINESS_KEY, DEFAULT_BOUNDS, EXPORT_COLUMNS, LINE_KEY, NO_DOWNTIME,
 )
-from shopfloor.sources.records import RECORDS_SQL
+from shopfloor.sources.records import RECORDS_SQL, distinct_lines
 
 CARDINALITY_COLUMNS = ["Machine_ID", "Shift", "Downtime_Reason"]
 DISTINCT_VALUE_COLUMNS = ["Shift", "Downtime_Reason"]
@@ -52,7 +52,7 @@ def profile_nulls(raw: DataFrame) -> DataFrame:
         lambda a, b: a + b,
         [F.when(_is_missing(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(EXPORT_COLUMNS)],
     )
-    lines = raw.select(*LINE_KEY, mask.alias("_missing")).dropDuplicates(LINE_KEY)
+    lines = distinct_lines(raw.select(*LINE_KEY, mask.alias("_missing")))
     sums = lines.agg(*[
         F.count_if(F.col("_missing").bitwiseAND(F.lit(1 << i)) != 0).cast("bigint").alias(c)
         for i, c in enumerate(EXPORT_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 # adaptive skew handling).
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Rows that one task groups or sorts at a time: some 50 MB at 200 bytes a row.
+ROWS_PER_TASK = 250_000
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
@@ -52,6 +57,16 @@ def lookup_side(df: DataFrame, fits: bool) -> DataFrame:
     return F.broadcast(df) if fits else df
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many partitions hold the rows of ``df`` at ``ROWS_PER_TASK`` each, however many there are.
+
+    Well compressed files give one task millions of rows. Rows that are grouped
+    by a nearly unique key are therefore dealt by it first, in so many
+    partitions: the shuffle is the same, and no task holds more as the data grows.
+    """
+    return max(1, math.ceil(df.count() / ROWS_PER_TASK))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from shopfloor.functions.dates import strict_date
 from shopfloor.functions.text import null_if_token, sql_null_if_token
 from shopfloor.operators.numbering import number_rows
+from shopfloor.runtime import shuffle_partitions, tasks_for
 from shopfloor.schema import (
     EXPORT_FIELDS, FILE_ORDER_COLUMNS, LANDING_FIELDS, LINE_KEY, RECORD_COLUMNS,
 )
@@ -53,7 +54,7 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     A job that keeps every column is better served by a plain ``distinct``,
     which Spark runs as a hash aggregate.
     """
-    return raw.dropDuplicates(LINE_KEY)
+    return raw.repartition(tasks_for(raw), *LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def null_tokens_to_null(df: DataFrame, columns: list[str] = TEXT_EXPORT_COLUMNS) -> DataFrame:
