@@ -39,3 +39,8 @@ def _deals(df, key: str) -> list[int]:
 
 def test_null_counts(raw):
     assert 20 in _deals(P.profile_nulls(raw), "Source_File")
+
+
+@pytest.mark.parametrize("check", [P.profile_shape])
+def test_checks_on_distinct_lines(raw, check):
+    assert _deals(check(SRC.typed_records(raw)), "Source_File") == [20]
