@@ -41,6 +41,6 @@ def test_null_counts(raw):
     assert 20 in _deals(P.profile_nulls(raw), "Source_File")
 
 
-@pytest.mark.parametrize("check", [P.profile_shape])
+@pytest.mark.parametrize("check", [P.profile_shape, P.profile_ranges])
 def test_checks_on_distinct_lines(raw, check):
     assert _deals(check(SRC.typed_records(raw)), "Source_File") == [20]
