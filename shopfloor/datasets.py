@@ -389,7 +389,7 @@ def profile_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surplus records on the business key."""
-    return P.profile_duplicates(_typed(spark, tables_dir))
+    return P.profile_duplicates(_typed(spark, tables_dir), tasks_for(_raw(spark, tables_dir)))
 
 
 def profile_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:

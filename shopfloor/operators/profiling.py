@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.text import null_if_token, sql_null_if_token
+from shopfloor.runtime import tasks_for
 from shopfloor.schema import (
     BUSINESS_KEY, DEFAULT_BOUNDS, EXPORT_COLUMNS, LINE_KEY, NO_DOWNTIME,
 )
@@ -65,11 +66,14 @@ def profile_nulls(raw: DataFrame) -> DataFrame:
     return per_column.unionByName(total)
 
 
-def profile_duplicates(records: DataFrame) -> DataFrame:
-    """Surplus rows on the business key (Date text, Machine_ID, Shift); nulls are equal."""
-    return records.agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.struct(*BUSINESS_KEY))).cast("bigint").alias("duplicate_rows")
-    )
+def profile_duplicates(records: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Surplus rows on the business key (Date text, Machine_ID, Shift); nulls are equal.
+
+    ``partitions`` spares counting the rows first, where their number is known.
+    """
+    keys = records.select(*BUSINESS_KEY).repartition(partitions or tasks_for(records), *BUSINESS_KEY)
+    versions = keys.groupBy(*BUSINESS_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return versions.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0).cast("bigint")).alias("duplicate_rows"))
 
 
 def profile_date_range(records: DataFrame) -> DataFrame:

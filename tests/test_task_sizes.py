@@ -41,6 +41,10 @@ def test_null_counts(raw):
     assert 20 in _deals(P.profile_nulls(raw), "Source_File")
 
 
+def test_duplicate_count(raw):
+    assert _deals(P.profile_duplicates(SRC.typed_records(raw)), "Date") == [20]
+
+
 @pytest.mark.parametrize("check", [P.profile_shape, P.profile_ranges])
 def test_checks_on_distinct_lines(raw, check):
     assert _deals(check(SRC.typed_records(raw)), "Source_File") == [20]
