@@ -139,19 +139,17 @@ def profile_report(raw: DataFrame, records: DataFrame, bounds: dict | None = Non
     """Every profiling check as rows (check, column_name, value as text).
 
     ``raw`` is the landed lines as read (for null counts over every export
-    column); ``records`` is R with file order. All scalar checks over R are
-    fused into one aggregate, so R is scanned twice in total: once for
-    those checks and once for the distinct values.
+    column); ``records`` is R with file order. The scalar checks over R are
+    fused into one aggregate. Distinct counts are aggregates of their own:
+    together, each row would be grouped once for every one of them.
     """
     bounds = bounds or DEFAULT_BOUNDS
     nd = F.col("Downtime_Reason") == NO_DOWNTIME
     checks = [
         ("rows", "", F.count(F.lit(1))),
         ("columns", "", F.lit(len(EXPORT_COLUMNS))),
-        ("duplicates", "", F.count(F.lit(1)) - F.count_distinct(F.struct(*BUSINESS_KEY))),
         ("date_min", "Date", F.min("Date")),
         ("date_max", "Date", F.max("Date")),
-        *[("distinct", c, F.count_distinct(c)) for c in CARDINALITY_COLUMNS],
         *[("range_violations", c, F.count_if((F.col(c) < lo) | (F.col(c) > hi))) for c, (lo, hi) in bounds.items()],
         ("no_downtime", "Downtime_Reason", F.count_if(nd)),
         ("no_downtime_contradictions", "Downtime_Reason",
@@ -165,8 +163,14 @@ def profile_report(raw: DataFrame, records: DataFrame, bounds: dict | None = Non
     nulls = profile_nulls(raw).select(
         F.lit("nulls").alias("check"), "column_name", _as_text(F.col("null_count")).alias("value")
     )
+    duplicates = profile_duplicates(records).select(
+        F.lit("duplicates").alias("check"), F.lit("").alias("column_name"), _as_text(F.col("duplicate_rows")).alias("value")
+    )
+    distinct = profile_cardinality(records).select(
+        F.lit("distinct").alias("check"), "column_name", _as_text(F.col("distinct_count")).alias("value")
+    )
     values = profile_distinct_values(records).select(F.lit("distinct_value").alias("check"), "column_name", "value")
-    return _union([scalar, nulls, values])
+    return _union([scalar, duplicates, distinct, nulls, values])
 
 
 # Reference SQL (DuckDB) over the view shift_records.

@@ -45,6 +45,11 @@ def test_duplicate_count(raw):
     assert _deals(P.profile_duplicates(SRC.typed_records(raw)), "Date") == [20]
 
 
+def test_profile_report_counts_duplicates_apart(raw):
+    report = P.profile_report(raw, SRC.typed_records(raw).withColumn("file_order", F.lit(1)))
+    assert 20 in _deals(report, "Date")
+
+
 @pytest.mark.parametrize("check", [P.profile_shape, P.profile_ranges])
 def test_checks_on_distinct_lines(raw, check):
     assert _deals(check(SRC.typed_records(raw)), "Source_File") == [20]
