@@ -53,3 +53,10 @@ def test_profile_report_counts_duplicates_apart(raw):
 @pytest.mark.parametrize("check", [P.profile_shape, P.profile_ranges])
 def test_checks_on_distinct_lines(raw, check):
     assert _deals(check(SRC.typed_records(raw)), "Source_File") == [20]
+
+
+@pytest.mark.parametrize("job", [T.machine_lines, REC.machine_attribute_conflicts])
+def test_lines_of_a_machine_are_reduced_without_sorting_them(raw, job):
+    # The plan is printed from its last step to its first.
+    steps = re.findall(r"(\w+Aggregate)\(", _plan(job(SRC.typed_records(raw, distinct=False))))
+    assert steps[-1] == "HashAggregate"
