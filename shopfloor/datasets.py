@@ -332,7 +332,10 @@ def breakdowns_since_maintenance(spark: SparkSession, tables_dir: str) -> DataFr
 
 def missing_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled machine shifts that neither the stored star nor the landed records reported."""
-    return H.missing_shift_report(_winners(spark, tables_dir, []), _wide(spark, tables_dir))
+    # Versions of a shift only matter by their key.
+    keys = MG.merge_candidates(_as_landed(spark, tables_dir)).select(*REC.RECORD_KEY)
+    rows = tasks_for(_raw(spark, tables_dir)) + tasks_for(read_star(spark, tables_dir).fact_oee_daily)
+    return H.missing_shift_report(keys, _wide(spark, tables_dir), rows)
 
 
 def late_record_impact(spark: SparkSession, tables_dir: str, grace_days: int = 14) -> DataFrame:

@@ -17,7 +17,7 @@ from shopfloor.operators.records import RECORD_KEY
 from shopfloor.operators.star_build import shift_key
 from shopfloor.operators.wide import OEE_SQL, OEE_SUMS_SQL, WIDE_ROWS_SQL
 from shopfloor.plans.merge import WINNERS_SQL
-from shopfloor.runtime import materialize, session_time_zone
+from shopfloor.runtime import materialize, session_time_zone, tasks_for
 from shopfloor.schema import FILE_ORDER_COLUMNS, MEASURE_COLUMNS
 
 ATTRIBUTES = ["Machine_Name", "Machine_Type", "Theoretical_Max_Output"]
@@ -91,19 +91,22 @@ def slots_before(day: Column) -> Column:
     return week * SLOTS_PER_WEEK + F.least(weekday * 3, F.lit(SLOTS_PER_WEEK).cast("bigint"))
 
 
-def missing_shift_report(winners: DataFrame, wide: DataFrame) -> DataFrame:
+def missing_shift_report(winners: DataFrame, wide: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per machine: scheduled shifts that neither the stored star nor the landed records reported.
 
     The schedule is Morning, Afternoon and Night from Monday to Saturday,
     without Saturday Night. It runs from a machine's first to its last reported
     day. ``longest_gap`` counts missing shifts that follow each other in the
-    schedule, so a Sunday neither breaks a gap nor lengthens it.
+    schedule, so a Sunday neither breaks a gap nor lengthens it. ``partitions``
+    spares counting the rows first, where their number is known.
     """
     stored = wide.select(
         F.col("FULL_DATE").alias("record_date"), F.col("MACHINE_ID").alias("Machine_ID"),
         F.col("SHIFT_NAME").alias("Shift"),
     )
-    reported = winners.select(*RECORD_KEY).unionByName(stored).distinct()
+    both = winners.select(*RECORD_KEY).unionByName(stored)
+    # Dealt by machine, for the distinct keys as well as for the order of each machine's shifts.
+    reported = both.repartition(partitions or tasks_for(both), "Machine_ID").distinct()
     weekday, shift = F.weekday("record_date"), shift_key("Shift")
     scheduled = shift.isNotNull() & ((weekday < 5) | ((weekday == 5) & (shift < 3)))
     slots = reported.withColumn("slot", F.when(scheduled, slots_before(F.col("record_date")) + shift - 1))

@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, row_count_at_most
+from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, row_count_at_most, tasks_for
 from shopfloor.sources.star import Star
 
 FACT_COLUMNS = [
@@ -34,7 +34,7 @@ def distinct_facts(fact: DataFrame, keys_unique: bool = False) -> DataFrame:
     a query reads only). When the keys are known to be unique it is skipped.
     """
     fact = fact.select(*FACT_COLUMNS)
-    return fact if keys_unique else fact.dropDuplicates(["FACT_SK"])
+    return fact if keys_unique else fact.repartition(tasks_for(fact), "FACT_SK").dropDuplicates(["FACT_SK"])
 
 
 def wide_rows(star: Star, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

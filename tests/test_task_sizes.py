@@ -37,6 +37,13 @@ def _deals(df, key: str) -> list[int]:
     return [int(n) for n in re.findall(rf"hashpartitioning\({key}#[^\n]*?, (\d+)\), REPARTITION_BY_NUM", _plan(df))]
 
 
+def test_missing_shifts_are_dealt_by_machine_once(spark, raw):
+    keys = MG.merge_candidates(SRC.typed_records(raw, distinct=False)).select(*REC.RECORD_KEY)
+    wide = keys.select(*[keys[a].alias(b) for a, b in zip(REC.RECORD_KEY, ["FULL_DATE", "MACHINE_ID", "SHIFT_NAME"])])
+    report = H.missing_shift_report(keys, wide)
+    assert _deals(report, "Machine_ID") and _plan(report).count("Exchange ") == 1
+
+
 def test_null_counts(raw):
     assert 20 in _deals(P.profile_nulls(raw), "Source_File")
 
