@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.wide import distinct_facts
-from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, materialize, row_count_at_most
+from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, materialize, row_count_at_most, tasks_for
 from shopfloor.schema import REASONS, SHIFTS, UNPLANNED_CATEGORY
 from shopfloor.sources.star import Star
 
@@ -70,9 +70,10 @@ def production_history(star: Star, records: DataFrame) -> DataFrame:
     """One row per business key: the latest landed version, else the latest stored row.
 
     Both sources are unioned and resolved in a single aggregate per key, so
-    the history is shuffled once.
+    the history is shuffled once, by machine.
     """
     both = record_history(records).unionByName(star_history(star))
+    both = both.repartition(tasks_for(records) + tasks_for(star.fact_oee_daily), "Machine_ID")
     latest = F.max_by(F.struct("Machine_Type", "breakdown"), "_rank")
     return both.groupBy(*HISTORY_KEY).agg(latest.alias("_r")).select(
         *HISTORY_KEY, F.col("_r.Machine_Type").alias("Machine_Type"), F.col("_r.breakdown").alias("breakdown")

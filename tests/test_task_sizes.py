@@ -67,3 +67,8 @@ def test_lines_of_a_machine_are_reduced_without_sorting_them(raw, job):
     # The plan is printed from its last step to its first.
     steps = re.findall(r"(\w+Aggregate)\(", _plan(job(SRC.typed_records(raw, distinct=False))))
     assert steps[-1] == "HashAggregate"
+
+
+def test_forecast_history_is_dealt_by_machine(spark, raw):
+    star = read_star(spark, tables_dir("sf0.001"))
+    assert _deals(FC.production_history(star, SRC.typed_records(raw, distinct=False)), "Machine_ID")
