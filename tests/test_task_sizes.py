@@ -69,6 +69,12 @@ def test_lines_of_a_machine_are_reduced_without_sorting_them(raw, job):
     assert steps[-1] == "HashAggregate"
 
 
+def test_machine_history_is_dealt_by_machine_once(raw):
+    winners = MG.winning_records(SRC.typed_records(raw, distinct=False), [*H.ATTRIBUTES, *MG.MEASURE_COLUMNS])
+    history = H.machine_rebuild_history(winners)
+    assert _deals(history, "Machine_ID") == [20] and _plan(history).count("Exchange ") == 1
+
+
 def test_forecast_history_is_dealt_by_machine(spark, raw):
     star = read_star(spark, tables_dir("sf0.001"))
     assert _deals(FC.production_history(star, SRC.typed_records(raw, distinct=False)), "Machine_ID")
