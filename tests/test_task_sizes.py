@@ -44,6 +44,11 @@ def test_missing_shifts_are_dealt_by_machine_once(spark, raw):
     assert _deals(report, "Machine_ID") and _plan(report).count("Exchange ") == 1
 
 
+def test_file_order_is_numbered_by_more_tasks(raw):
+    numbered = SRC.with_file_order(SRC.typed_records(raw, distinct=False))
+    assert numbered.rdd.getNumPartitions() == 20
+
+
 def test_null_counts(raw):
     assert 20 in _deals(P.profile_nulls(raw), "Source_File")
 
