@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.records import RECORD_KEY
-from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, row_count_at_most
+from shopfloor.runtime import DEFAULT_BROADCAST_ROWS, lookup_side, materialize, row_count_at_most
 from shopfloor.schema import REASONS, UNPLANNED_CATEGORY
 
 BREAKDOWN_REASONS = [name for _, name, category, _ in REASONS if category == UNPLANNED_CATEGORY]
@@ -56,7 +56,8 @@ def backtest_breakdowns(winners: DataFrame, cut_off: dt.date = dt.date(2024, 10,
     ``errors`` holds the mean squared error of the forecast and of the overall
     training share as a constant forecast.
     """
-    shifts = breakdown_shifts(winners)
+    # Read for the shares, the factors, the scores and the errors: the current versions are found once.
+    shifts = materialize(breakdown_shifts(winners))
     training, later = shifts.where(F.col("record_date") < F.lit(cut_off)), shifts.where(F.col("record_date") >= F.lit(cut_off))
     shares, factors = fit_breakdown_risk(training)
     overall = training.agg(F.coalesce(F.avg(F.col("breakdown").cast("int")), F.lit(0.0)).alias("constant"))
