@@ -47,6 +47,16 @@ def test_monitor_final_state_equals_batch(spark, scratch_dir):
     assert row["actual_units"] == 300
 
 
+def test_monitor_keeps_its_state_on_disk(spark, scratch_dir):
+    ck, src = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "landing")
+    before = spark.conf.get(monitor.STATE_STORE)
+    _landings(spark)[0].write.parquet(src)
+    monitor.start_monitor(spark, src, os.path.join(scratch_dir, "log"), ck).awaitTermination()
+    with open(os.path.join(ck, "offsets", "0"), encoding="utf-8") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(monitor.STATE_STORE) == before
+
+
 def test_monitor_keeps_its_state_without_python(spark):
     records = SRC.typed_records(landed(spark, FIVE_ROWS, source="landing/PL01/2024-W01.csv", received=dt.datetime(2024, 1, 8)))
     plan = monitor.latest_versions(records)._jdf.queryExecution().executedPlan().toString()
