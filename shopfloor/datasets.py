@@ -28,7 +28,8 @@ from shopfloor.plans import mend as MD
 from shopfloor.plans import merge as MG
 from shopfloor.plans import refresh as RF
 from shopfloor.plans import reload as LD
-from shopfloor.schema import MEASURE_COLUMNS
+from shopfloor.runtime import tasks_for
+from shopfloor.schema import LINE_KEY, MEASURE_COLUMNS
 from shopfloor.sources import catalog as C
 from shopfloor.sources import records as SRC
 from shopfloor.sources.star import read_star, table_path
@@ -340,7 +341,9 @@ def missing_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_record_impact(spark: SparkSession, tables_dir: str, grace_days: int = 14) -> DataFrame:
     """How far each month's published OEE moved once late and re-sent records were merged."""
-    return H.late_record_impact(MG.merge_candidates(_typed(spark, tables_dir)), _wide(spark, tables_dir), grace_days)
+    # Dealt by machine, copies of a line meet each other as well as the other versions of their shift.
+    landed = MG.merge_candidates(_as_landed(spark, tables_dir)).repartition(tasks_for(_raw(spark, tables_dir)), "Machine_ID")
+    return H.late_record_impact(landed.dropDuplicates(["Machine_ID", *LINE_KEY]), _wide(spark, tables_dir), grace_days)
 
 
 def breakdown_forecast_backtest(spark: SparkSession, tables_dir: str, cut_off: dt.date = dt.date(2024, 10, 1),

@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 # Rows that one task groups or sorts at a time: some 50 MB at 200 bytes a row.
 ROWS_PER_TASK = 250_000
+# Fewer rows than this are not worth a task of their own.
+LEAST_ROWS_PER_TASK = 10_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -58,13 +60,15 @@ def lookup_side(df: DataFrame, fits: bool) -> DataFrame:
 
 
 def tasks_for(df: DataFrame) -> int:
-    """How many partitions hold the rows of ``df`` at ``ROWS_PER_TASK`` each, however many there are.
+    """How many partitions hold the rows of ``df`` at ``ROWS_PER_TASK`` or fewer each, however many there are.
 
     Well compressed files give one task millions of rows. Rows that are grouped
     by a nearly unique key are therefore dealt by it first, in so many
     partitions: the shuffle is the same, and no task holds more as the data grows.
     """
-    return max(1, math.ceil(df.count() / ROWS_PER_TASK))
+    rows = df.count()
+    usual = min(shuffle_partitions(df.sparkSession), rows // LEAST_ROWS_PER_TASK)
+    return max(1, usual, math.ceil(rows / ROWS_PER_TASK))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
