@@ -301,6 +301,9 @@ def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int =
     """
     groups = near_duplicate_groups(documents, words, percent)
     first = groups.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
-    kept = first.select("row").union(groups.where("n_shingles = 0").select(F.struct("doc_id", "text_hash")))
+    # Far fewer rows go than stay: as long as their keys can be broadcast, no text is shuffled.
+    rows = groups.where("n_shingles > 0").select(F.struct("doc_id", "text_hash").alias("row")).distinct()
+    dropped = materialize(rows.join(first, "row", "left_anti"))
     key = free_name(documents, "row_key")
-    return documents.withColumn(key, row_key()).join(kept.select(F.col("row").alias(key)), key, "left_semi").select(documents.columns)
+    side = lookup_side(dropped.select(F.col("row").alias(key)), row_count_at_most(dropped, BROADCAST_NODES))
+    return documents.withColumn(key, row_key()).join(side, key, "left_anti").select(documents.columns)
