@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_ROWS = 500_000
 ROWS_PER_TASK = 250_000
 # Fewer rows than this are not worth a task of their own.
 LEAST_ROWS_PER_TASK = 10_000
+# Rows that one task takes at most before more partitions are made than a shuffle can write without sorting.
+MOST_ROWS_PER_TASK = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -60,15 +62,21 @@ def lookup_side(df: DataFrame, fits: bool) -> DataFrame:
 
 
 def tasks_for(df: DataFrame) -> int:
-    """How many partitions hold the rows of ``df`` at ``ROWS_PER_TASK`` or fewer each, however many there are.
+    """How many partitions deal the rows of ``df`` so that no task has to hold many of them, however many there are.
 
     Well compressed files give one task millions of rows. Rows that are grouped
-    by a nearly unique key are therefore dealt by it first, in so many
-    partitions: the shuffle is the same, and no task holds more as the data grows.
+    by a nearly unique key are therefore dealt by it first, in partitions of
+    ``ROWS_PER_TASK`` or fewer. Up to ``spark.shuffle.sort.bypassMergeThreshold``
+    partitions, a task that reads a file writes its rows out as they come; for
+    more, it first gathers all of them in memory. So partitions grow up to
+    ``MOST_ROWS_PER_TASK`` before there are more than that.
     """
+    spark = df.sparkSession
     rows = df.count()
-    usual = min(shuffle_partitions(df.sparkSession), rows // LEAST_ROWS_PER_TASK)
-    return max(1, usual, math.ceil(rows / ROWS_PER_TASK))
+    usual = min(shuffle_partitions(spark), rows // LEAST_ROWS_PER_TASK)
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    small = min(math.ceil(rows / ROWS_PER_TASK), unsorted)
+    return max(1, usual, small, math.ceil(rows / MOST_ROWS_PER_TASK))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -67,6 +67,13 @@ def test_checks_on_distinct_lines(raw, check):
     assert _deals(check(SRC.typed_records(raw)), "Source_File") == [20]
 
 
+def test_files_are_dealt_without_gathering_their_rows(spark, monkeypatch):
+    """A task that deals its rows over more than 200 partitions holds all of them in memory first."""
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(runtime, "MOST_ROWS_PER_TASK", 100)
+    assert [runtime.tasks_for(spark.range(n)) for n in (1_000, 2_010, 20_000, 30_000)] == [100, 200, 200, 300]
+
+
 @pytest.mark.parametrize("job", [T.machine_lines, REC.machine_attribute_conflicts])
 def test_lines_of_a_machine_are_reduced_without_sorting_them(raw, job):
     # The plan is printed from its last step to its first.
