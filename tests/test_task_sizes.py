@@ -74,6 +74,12 @@ def test_files_are_dealt_without_gathering_their_rows(spark, monkeypatch):
     assert [runtime.tasks_for(spark.range(n)) for n in (1_000, 2_010, 20_000, 30_000)] == [100, 200, 200, 300]
 
 
+def test_ranges_are_checked_without_gathering_rows(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 1)
+    lines = landed(spark, FIVE_ROWS).drop("Row_In_File").crossJoin(spark.range(60).withColumnRenamed("id", "Row_In_File"))
+    assert _deals(P.profile_ranges(SRC.typed_records(lines)), "Source_File") == [200]
+
+
 @pytest.mark.parametrize("job", [T.machine_lines, REC.machine_attribute_conflicts])
 def test_lines_of_a_machine_are_reduced_without_sorting_them(raw, job):
     # The plan is printed from its last step to its first.
