@@ -258,7 +258,7 @@ def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         token_bytes = {rank: token for token, rank in ranks.items()}
         for batch in batches:
             rows = batch.column("token_ids")
-            decoded = [None if not ids.is_valid else b"".join(map(token_bytes.__getitem__, ids.values.to_pylist())) for ids in rows]
+            decoded = [None if not ids.is_valid else b"".join(map(token_bytes.__getitem__, ids.values.to_numpy().tolist())) for ids in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "token_ids", "decoded"])
 
     schema = "doc_id long, token_ids array<int>, decoded binary"
