@@ -15,11 +15,16 @@ def _leading_eight(data: np.ndarray) -> np.ndarray:
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order (Larsson and Sadakane's refinement).
+    """Start positions of all suffixes in sorted order."""
+    return sorted_suffixes(data, len(data) + 8)[0]
 
-    Suffixes are sorted by eight bytes first. Then the sorted length doubles in
-    each round, and only groups that are still tied are sorted again, by the
-    rank of what follows.
+
+def sorted_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions of all suffixes, sorted by their first ``depth`` bytes (8 or more), and where these differ from the ones before.
+
+    Suffixes are sorted by eight bytes first (Larsson and Sadakane's refinement).
+    Then the sorted length doubles in each round, up to ``depth``, and only groups
+    that are still tied are sorted again, by the rank of what follows.
     """
     n = len(data)
     key = _leading_eight(data)
@@ -35,12 +40,13 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     rank = np.full(n + 1, -1, dtype=np.int64)
     rank[order] = np.maximum.accumulate(np.where(heads, np.arange(n), 0))
     length = 8
-    while not heads.all():
+    while length < depth and not heads.all():
+        step = min(length, depth - length)
         tied = ~heads
         tied[:-1] |= ~heads[1:]
         places = np.flatnonzero(tied)
         suffixes = order[places]
-        follow = rank[np.minimum(suffixes + length, n)]
+        follow = rank[np.minimum(suffixes + step, n)]
         pair = rank[suffixes] * (n + 1) + follow + 1
         again = np.argsort(pair, kind="stable")
         order[places], pair = suffixes[again], pair[again]
@@ -48,8 +54,8 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         heads[places[0]] = True
         starts = np.maximum.accumulate(np.where(heads[places], places, 0))
         rank[order[places]] = starts
-        length *= 2
-    return order
+        length += step
+    return order, heads
 
 
 def common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

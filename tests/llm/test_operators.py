@@ -19,7 +19,7 @@ from shopfloor.llm.quality_rules import binomial_tail, certified_cutoff, choose_
 from shopfloor.llm.reply_trees import format_conversations, learned_text, read_turns
 from shopfloor.llm.secret_forest import candidates, judge, scan_secrets, train_forest
 from shopfloor.llm.source_mixing import fit_rates
-from shopfloor.llm.suffix_arrays import common_prefixes, suffix_array
+from shopfloor.llm.suffix_arrays import common_prefixes, sorted_suffixes, suffix_array
 from shopfloor.llm.surrogates import anonymize, find_entities, surrogate
 
 SCHEMA = "doc_id long, text string, row string, hits string"
@@ -95,6 +95,15 @@ def test_strings_of_earlier_shards_are_found():
     assert shard.repeats(np.array([7, 7]), np.array([2, 3]), piece(b"xbcdey", b"cdeyz").tolist()) == [[(1, 5)], [(0, 4)]]
 
 
+@pytest.mark.parametrize("depth", [8, 20, 50])
+def test_suffixes_sorted_to_a_depth(depth):
+    data = np.frombuffer(b"abcab" * 30 + b"x" * 70 + b"abcab" * 20, dtype=np.uint8)
+    order, heads = sorted_suffixes(data, depth)
+    begins = [data[i : i + depth].tobytes() for i in order]
+    assert begins == sorted(begins) and sorted(order) == list(range(len(data)))
+    assert heads.tolist() == [True] + [a != b for a, b in zip(begins, begins[1:])]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_suffix_array_and_common_prefixes(seed):
     rng = np.random.default_rng(seed)
