@@ -418,7 +418,7 @@ def profile_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure values outside their sanity bounds."""
-    return P.profile_ranges(_typed(spark, tables_dir))
+    return P.profile_ranges(SRC.distinct_lines(P.out_of_range(_as_landed(spark, tables_dir))))
 
 
 def profile_no_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,13 +104,23 @@ def profile_distinct_values(records: DataFrame, columns: list[str] = DISTINCT_VA
     )
 
 
+def _outside(bounds: dict[str, tuple[int, int]]) -> dict[str, Column]:
+    return {c: (F.col(c) < lo) | (F.col(c) > hi) for c, (lo, hi) in bounds.items()}
+
+
+def out_of_range(records: DataFrame, bounds: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """The records with a value outside its bounds.
+
+    Copies of a line are identical, so only these have to be told from their
+    copies before ``profile_ranges`` counts them.
+    """
+    return records.where(reduce(lambda a, b: a | b, _outside(bounds or DEFAULT_BOUNDS).values()))
+
+
 def profile_ranges(records: DataFrame, bounds: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Values outside inclusive bounds per column; nulls pass."""
     bounds = bounds or DEFAULT_BOUNDS
-    aggs = [
-        F.count_if((F.col(c) < lo) | (F.col(c) > hi)).cast("bigint").alias(c)
-        for c, (lo, hi) in bounds.items()
-    ]
+    aggs = [F.count_if(outside).cast("bigint").alias(c) for c, outside in _outside(bounds).items()]
     counts = records.agg(*aggs).unpivot([], list(bounds), "column_name", "violations")
     spark = records.sparkSession
     limits = spark.createDataFrame(

@@ -7,6 +7,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor import datasets as J
 from shopfloor import runtime
 from shopfloor.operators import forecast as FC
 from shopfloor.operators import history as H
@@ -80,6 +81,15 @@ def test_ranges_are_checked_without_gathering_rows(spark, monkeypatch):
     assert _deals(P.profile_ranges(SRC.typed_records(lines)), "Source_File") == [200]
 
 
+def test_only_lines_out_of_range_are_told_from_their_copies(spark, scratch_dir):
+    lines = landed(spark, FIVE_ROWS).withColumn("Good_Units", F.when(F.col("Row_In_File") == 2, 501).otherwise(F.lit(500)))
+    lines.union(lines).write.parquet(f"{scratch_dir}/shift_records.parquet")
+    report = J.profile_ranges(spark, scratch_dir)
+    assert {r.column_name: r.violations for r in report.collect()}["Good_Units"] == 1
+    below = _plan(report).split("REPARTITION_BY_NUM")[-1]
+    assert "(Good_Units#" in below and "> 500)" in below
+
+
 @pytest.mark.parametrize("job", [T.machine_lines, REC.machine_attribute_conflicts])
 def test_lines_of_a_machine_are_reduced_without_sorting_them(raw, job):
     # The plan is printed from its last step to its first.
