@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,12 @@ from pyspark.sql import functions as F
 # Pieces of text that merges never cross: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Texts are encoded in groups of about this many characters.
-CHUNK_CHARS = 6 << 20
+# Texts are encoded and handed on in groups of about this many bytes, and decoded in groups of as many tokens.
+GROUP_SIZE = 2 << 20
 # From this many places on, a pair is merged at all of them together.
 MANY_PLACES = 200
 # A Python worker remembers the ids of about so many pieces at most, over all its tasks.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 _remembered: dict[int, tuple[PairTable, dict[str, bytes]]] = {}
 
 
@@ -48,14 +49,15 @@ class PairTable:
     """The rank that two neighbouring tokens merge into, looked up for whole arrays of pairs."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        found = {}
+        pairs, merged = array("q"), array("i")
         for token, rank in ranks.items():
             for i in range(1, len(token)):
                 left, right = ranks.get(token[:i]), ranks.get(token[i:])
                 if left is not None and right is not None:
-                    found[left << 32 | right] = rank
-        self.pairs = np.array(sorted(found), dtype=np.int64)
-        self.merged = np.array([found[pair] for pair in self.pairs.tolist()], dtype=np.int32)
+                    pairs.append(left << 32 | right)
+                    merged.append(rank)
+        order = np.argsort(np.array(pairs, dtype=np.int64))
+        self.pairs, self.merged = np.array(pairs, dtype=np.int64)[order], np.array(merged, dtype=np.int32)[order]
 
     def look_up(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """Rank of each pair, -1 where it never merges."""
@@ -216,17 +218,19 @@ def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Calla
     return encode
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in groups of about CHUNK_CHARS characters; a longer text is a group of its own."""
-    group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > CHUNK_CHARS:
-            yield group
-            group, size = [], 0
-        group.append(text)
-        size += len(text)
-    if group:
-        yield group
+def _groups(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in groups whose sizes add up to GROUP_SIZE at most; a larger row is a group of its own.
+
+    Results are handed on by group, so neither side of a task ever holds those of a whole batch.
+    """
+    begin, total = 0, 0
+    for i, size in enumerate(sizes.fill_null(0).to_pylist()):
+        if i > begin and total + size > GROUP_SIZE:
+            yield batch.slice(begin, i - begin)
+            begin, total = i, 0
+        total += size
+    if begin < batch.num_rows:
+        yield batch.slice(begin)
 
 
 def _lists(values: list[np.ndarray], dtype: type) -> pa.ListArray:
@@ -244,9 +248,9 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], pattern: str = S
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(ranks, pattern)
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            tokens = [ids for group in _chunks(texts) for ids in encoder(group)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(tokens, np.int32)], ["doc_id", "token_ids"])
+            for group in _groups(batch, pc.binary_length(batch.column("text"))):
+                tokens = encoder([text or "" for text in group.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([group.column("doc_id"), _lists(tokens, np.int32)], ["doc_id", "token_ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, token_ids array<int>")
 
@@ -257,9 +261,10 @@ def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in ranks.items()}
         for batch in batches:
-            rows = batch.column("token_ids")
-            decoded = [None if not ids.is_valid else b"".join(map(token_bytes.__getitem__, ids.values.to_numpy().tolist())) for ids in rows]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "token_ids", "decoded"])
+            for group in _groups(batch, pc.list_value_length(batch.column("token_ids"))):
+                rows = group.column("token_ids")
+                decoded = [None if not ids.is_valid else b"".join(map(token_bytes.__getitem__, ids.values.to_numpy().tolist())) for ids in rows]
+                yield pa.RecordBatch.from_arrays([*group.columns, pa.array(decoded, pa.binary())], ["doc_id", "token_ids", "decoded"])
 
     schema = "doc_id long, token_ids array<int>, decoded binary"
     return tokens.select("doc_id", "token_ids").mapInArrow(decode, schema)

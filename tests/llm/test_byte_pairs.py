@@ -3,9 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 
+from shopfloor.llm import byte_pairs
 from shopfloor.llm.byte_pairs import SPLIT_PATTERN, decode_tokens, encode_texts, read_ranks, replay_merges, text_encoder
 
 RANK_FILES = ["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"]
@@ -44,3 +47,12 @@ def test_rows_come_back_with_their_bytes(spark):
     assert [(r["doc_id"], bytes(r["decoded"]).decode()) for r in rows] == [(i, t or "") for i, t in texts]
     assert rows[2]["token_ids"] == rows[3]["token_ids"] == []
     assert encode_texts(documents.limit(0), ranks).isEmpty()
+
+
+def test_rows_are_handed_on_in_groups(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "GROUP_SIZE", 10)
+    texts = pa.array(["abcd", None, "abcdef", "a", "", "x" * 30, "yz"])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    groups = [group.column("text").to_pylist() for group in byte_pairs._groups(batch, pc.binary_length(texts))]
+    assert groups == [["abcd", None, "abcdef"], ["a", ""], ["x" * 30], ["yz"]]
+    assert list(byte_pairs._groups(batch.slice(0, 0), pc.binary_length(texts.slice(0, 0)))) == []
