@@ -15,6 +15,8 @@ the document (the smallest hashes of its other lines, in several orders), which
 copies share and documents that merely contain the same line do not.
 
 All steps are DataFrame functions; hot lines collapse in partial aggregates.
+Tokens and templates are counted by their hashes, so that shuffles do not carry
+the text of the lines.
 """
 
 from __future__ import annotations
@@ -81,16 +83,16 @@ def _recurring_templates(parsed: DataFrame, min_documents: int) -> DataFrame:
     ``keeper`` is the text that keeps its lines if only a few have them. Among few texts one order may mislead, so the
     median of all orders counts.
     """
-    texts = parsed.groupBy("template", "needed", "row.text_hash").agg(F.min("signatures").alias("signatures"))
-    rest = texts.select("template", "needed", "text_hash", F.posexplode("signatures").alias("order", "signature"))
-    rest = rest.groupBy("template", "needed", "order", "signature").agg(F.count("*").alias("n"), F.min("text_hash").alias("first"))
-    rest = rest.groupBy("template", "needed", "order").agg(F.count("*").alias("signatures"), F.sum("n").alias("texts"), F.min("first").alias("first"))
-    counts = rest.groupBy("template", "needed").agg(
+    texts = parsed.groupBy("template_hash", "needed", "row.text_hash").agg(F.min("signatures").alias("signatures"))
+    rest = texts.select("template_hash", "needed", "text_hash", F.posexplode("signatures").alias("order", "signature"))
+    rest = rest.groupBy("template_hash", "needed", "order", "signature").agg(F.count("*").alias("n"), F.min("text_hash").alias("first"))
+    rest = rest.groupBy("template_hash", "needed", "order").agg(F.count("*").alias("signatures"), F.sum("n").alias("texts"), F.min("first").alias("first"))
+    counts = rest.groupBy("template_hash", "needed").agg(
         F.max("signatures").alias("most"), F.median("signatures").alias("usual"), F.max("texts").alias("texts"), F.min("first").alias("first")
     )
     few = F.col("texts") < min_documents
     differ = 2 * F.when(few, F.col("usual")).otherwise(F.col("most")) > F.col("texts")
-    return counts.where((F.col("texts") >= F.col("needed")) & differ).select("template", F.when(few, F.col("first")).alias("keeper"))
+    return counts.where((F.col("texts") >= F.col("needed")) & differ).select("template_hash", F.when(few, F.col("first")).alias("keeper"))
 
 
 def boilerplate_lines(
@@ -104,9 +106,9 @@ def boilerplate_lines(
     lines = parsed_lines(documents, min_tokens)
     leaves = materialize(_recurring_leaves(lines, min_documents, lengths))
     candidates = materialize(lines.join(lookup_side(leaves, row_count_at_most(leaves, BROADCAST_LEAVES)), "leaf"))
-    fields = candidates.select("leaf", "needed", F.posexplode("tokens").alias("place", "token"))
-    frequent = fields.groupBy("leaf", "needed", "place", "token").count().where("count >= needed")
-    frequent = materialize(frequent.select("leaf", F.xxhash64("place", "token").alias("constant")))
+    fields = candidates.select("leaf", "needed", F.explode(F.transform("tokens", lambda t, i: F.xxhash64(i, t))).alias("constant"))
+    frequent = fields.groupBy("leaf", "needed", "constant").count().where("count >= needed")
+    frequent = materialize(frequent.select("leaf", "constant"))
     fits = row_count_at_most(frequent, BROADCAST_LEAVES)
     constants = lookup_side(frequent.groupBy("leaf").agg(F.collect_set("constant").alias("constants")), fits)
     fixed = F.transform(
@@ -115,9 +117,9 @@ def boilerplate_lines(
     parsed = candidates.join(constants, "leaf").select("row", "line", "needed", "signatures", fixed.alias("template"))
     variables = F.size(F.filter("template", lambda t: t == VARIABLE))
     parsed = parsed.where(100 * variables <= (100 - constant_percent) * F.size("template"))
-    parsed = parsed.withColumn("template", F.array_join("template", " "))
+    parsed = parsed.withColumn("template", F.array_join("template", " ")).withColumn("template_hash", F.xxhash64("template"))
     templates = _recurring_templates(parsed, min_documents)
-    found = parsed.join(templates, "template").where(~F.col("row.text_hash").eqNullSafe(F.col("keeper")))
+    found = parsed.join(templates, "template_hash").where(~F.col("row.text_hash").eqNullSafe(F.col("keeper")))
     return found.select("row", "line", "template")
 
 
