@@ -7,6 +7,12 @@ difference. Sets as similar as asked differ in at most ``d`` members, with
 ``d`` given by the largest size of their band; with more than ``d`` parts, at
 least one part agrees (pigeonhole), and a join on parts finds every such pair.
 
+The same holds for any ``d + 1`` parts taken in one order for all sets. So each
+set is only looked up by the ``d + 1`` parts that fewest others have. An edit
+gives its part a value that no other set has: a set with more than ``d`` such
+parts has no partner and is not compared at all, and passages that many texts
+share are left out. Parts found in one group only count as such edits too.
+
 Sets that are equal count as one node. Candidates pass a second bound, the
 Hamming distance of short bit sketches, and a third one by sketches as long as
 their sets need, and are then verified on the sets themselves. Links serve to find groups, so a pair whose ends are already
@@ -34,9 +40,13 @@ from shopfloor.llm.rows import free_name, row_key
 from shopfloor.runtime import lookup_side, materialize, row_count_at_most
 
 SKETCH_LONGS = 16
+# Marks in the lowest bits of a key.
+ODD_BAND, EMPTY_PART = 1, 2
 # Turns in which nodes are tested with hubs only; of a node's hubs that share most keys, the closest is tested.
 HUB_TURNS = 3
 HUBS = 10
+# For nodes that are still between groups then, sketches have so many times the parts.
+FINER = 4
 # Broadcasts stay within some 40 MB: ids, sketches of 128 bytes, and set members of 8 bytes.
 BROADCAST_NODES = 500_000
 BROADCAST_SKETCHES = 250_000
@@ -57,34 +67,39 @@ def most_different(total: int, percent: int) -> int:
     return (100 - percent) * total // (100 + percent)
 
 
-def part_keys(members: np.ndarray, band: int, top: int, percent: int) -> np.ndarray:
-    """Keys of the sketch parts of one set in a band with sizes up to ``top``.
+def part_keys(members: np.ndarray, band: int, top: int, percent: int, finer: int = 1) -> tuple[np.ndarray, int]:
+    """Keys of the sketch parts of one set in a band with sizes up to ``top``, and how many of them it may leave out.
 
     A few parts more than the pigeonhole needs make up for empty ones, which
-    say nothing; only a set with still more empty parts adds keys for them.
+    say nothing; only a set with still more empty parts adds keys for them. The
+    lowest bit of a key tells odd bands from even ones, the next one empty parts.
+    With ``finer`` parts, two edits less often fall on the same one.
     """
     least = most_different(2 * top, percent) + 1
     if least == 1:
-        return np.zeros(0, dtype=np.uint64)
-    spare = 2 + least // 25
-    parts = least + spare
+        return np.zeros(0, dtype=np.uint64), 0
+    parts = finer * least + 2 + least // 25
     place = ((members >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     order = np.argsort(place, kind="stable")
     filled, starts = np.unique(place[order], return_index=True)
     keys = mix(np.bitwise_xor.reduceat(mix(members[order]), starts) + mix(filled + np.uint64(band << 40)))
-    if parts - len(filled) > spare:
-        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
-        keys = np.concatenate([keys, mix(empty + np.uint64((band << 40) + (1 << 39)))])
-    return keys
+    keys &= ~np.uint64(EMPTY_PART | ODD_BAND)
+    if len(filled) < least:
+        empty = mix(np.setdiff1d(np.arange(parts, dtype=np.uint64), filled) + np.uint64((band << 40) + (1 << 39)))
+        keys = np.concatenate([keys, empty & ~np.uint64(ODD_BAND) | np.uint64(EMPTY_PART)])
+    largest = min(top, len(members) * 100 // percent)
+    return keys | np.uint64(band & ODD_BAND), len(keys) - most_different(len(members) + largest, percent) - 1
 
 
-def set_keys(members: np.ndarray, bands: list[int], percent: int) -> np.ndarray:
-    """Keys in the set's own band, and in the next if a partner may lie there."""
+def set_keys(members: np.ndarray, bands: list[int], percent: int, finer: int = 1) -> tuple[np.ndarray, list[int]]:
+    """Keys in the set's own band, and in the next if a partner may lie there; how many may be left out in even and odd bands."""
     band = int(np.searchsorted(bands, len(members)))
-    keys = part_keys(members, band, bands[band], percent)
+    spares = [0, 0]
+    keys, spares[band & ODD_BAND] = part_keys(members, band, bands[band], percent, finer)
     if len(members) * 100 >= percent * (bands[band] + 1):
-        keys = np.concatenate([keys, part_keys(members, band + 1, bands[band + 1], percent)])
-    return keys
+        more, spares[band + 1 & ODD_BAND] = part_keys(members, band + 1, bands[band + 1], percent, finer)
+        keys = np.concatenate([keys, more])
+    return keys, spares
 
 
 def bit_sketch(members: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
@@ -118,19 +133,21 @@ def _hashed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, spares = [], [], [], []
             for members in text_sets([(t or b"").lower() for t in batch["text"]], words):
                 node = int(mix(np.add.reduce(mix(members), keepdims=True) + np.uint64(len(members))).view(np.int64)[0]) if len(members) else None
                 new = node is not None and node not in seen
                 seen.add(node)
                 sizes.append(len(members))
                 nodes.append(node)
-                keys.append(set_keys(members, bands, percent).view(np.int64) if new else [])
+                own, spare = set_keys(members, bands, percent) if new else (np.zeros(0, dtype=np.uint64), [])
+                keys.append(own.view(np.int64))
+                spares.append(spare)
             # An explicit type: next to nulls, pandas would turn the 64-bit hashes into floats.
-            yield batch[["doc_id", "text_hash"]].assign(n_shingles=sizes, node=pd.array(nodes, dtype="Int64"), keys=keys)
+            yield batch[["doc_id", "text_hash"]].assign(n_shingles=sizes, node=pd.array(nodes, dtype="Int64"), keys=keys, spares=spares)
 
     rows = documents.select(row_key().alias("row"), F.col("text").cast("binary").alias("text")).select("row.*", "text")
-    return rows.mapInPandas(hashed, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>")
+    return rows.mapInPandas(hashed, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>, spares array<int>")
 
 
 def _sets(documents: DataFrame, owners: DataFrame, words: int, percent: int) -> DataFrame:
@@ -155,15 +172,19 @@ def _sets(documents: DataFrame, owners: DataFrame, words: int, percent: int) ->
     return rows.mapInPandas(read, "node long, n long, sketch array<long>, long_sketch array<long>, members array<long>")
 
 
+def _sketch_distance() -> Column:
+    """In how many bits ``sketch_a`` and ``sketch_b`` differ."""
+    return reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
+
+
 def _sketch_tested(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``pairs`` (a, b) with set sizes and the distance ``apart`` of their sketches, less those that these rule out."""
     fits = row_count_at_most(sketches, BROADCAST_SKETCHES)
     for x in ("a", "b"):
         side = sketches.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
         pairs = pairs.join(lookup_side(side, fits), x)
-    apart = reduce(add, [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_LONGS)])
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = pairs.where(sizes).withColumn("apart", apart).drop("sketch_a", "sketch_b")
+    pairs = pairs.where(sizes).withColumn("apart", _sketch_distance()).drop("sketch_a", "sketch_b")
     return pairs.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
 
 
@@ -215,6 +236,46 @@ def _similar(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (total - shared)).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
 
 
+def _shared_keys(hashed: DataFrame) -> DataFrame:
+    """(key, node, spare) of all keys that several nodes have; ``spare`` is how many of the node's keys in that band may be left out."""
+    by_key = Window.partitionBy("key")
+    keyed = hashed.select("node", F.explode("keys").alias("key"))
+    keyed = keyed.withColumn("low", F.min("node").over(by_key)).withColumn("high", F.max("node").over(by_key))
+    keyed = keyed.where("low < high").select("key", "node").distinct()
+    spares = hashed.where(F.size("spares") > 0).select("node", "spares").dropDuplicates(["node"])
+    spare = F.get("spares", F.col("key").bitwiseAND(F.lit(ODD_BAND)).cast("int"))
+    return materialize(keyed.join(spares, "node").select("key", "node", spare.alias("spare")))
+
+
+def _finer_keys(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, keys, spares) of sketches with more parts, for some of the nodes."""
+    bands = size_bands(percent)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [set_keys(np.asarray(m, dtype=np.int64).view(np.uint64), bands, percent, FINER) for m in batch["members"]]
+            yield pd.DataFrame({"node": batch["node"], "keys": [k.view(np.int64) for k, _ in found], "spares": [s for _, s in found]})
+
+    some = sets.select("node", "members").join(lookup_side(nodes, row_count_at_most(nodes, BROADCAST_NODES)), "node", "left_semi")
+    return materialize(some.mapInPandas(read, "node long, keys array<long>, spares array<int>"))
+
+
+def _deciding_keys(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, node, component) of the keys by which nodes of different components have to meet.
+
+    ``keyed`` is (key, node, spare). Of its keys in a band, a node leaves out the
+    ``spare`` most frequent ones, empty parts first. Keys of one component only
+    come last in that order and link nothing, so they need not be ranked.
+    """
+    rows = keyed.join(lookup_side(groups, row_count_at_most(groups, BROADCAST_NODES)), "node")
+    spread = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes"))
+    rows = rows.join(spread.where("low < high").select("key", "nodes"), "key")
+    empty, odd = (F.col("key").bitwiseAND(F.lit(mark)) for mark in (EMPTY_PART, ODD_BAND))
+    frequent = Window.partitionBy("node", odd).orderBy(empty.desc(), F.desc("nodes"), "key")
+    rows = rows.withColumn("place", F.row_number().over(frequent)).where("place > spare")
+    return rows.select("key", "node", "component")
+
+
 def _hub_pairs(grouped: DataFrame, turn: int) -> DataFrame:
     """Each node (b) with the few hubs (a) that share most keys with it; every key has one hub for each turn."""
     hub = F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("hub")
@@ -228,19 +289,18 @@ def _hub_pairs(grouped: DataFrame, turn: int) -> DataFrame:
 def _pairs_between_groups(grouped: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that share a key but not a component, with their components; once for each such key.
 
-    The test inside the join is short, as most pairs end there: sizes, and the
-    distance of sketches folded to a quarter.
+    Most pairs end inside the join, by their sizes or the distance of their sketches.
     """
-    folded = [reduce(lambda x, y: x.bitwiseXOR(y), [F.col("sketch")[i] for i in range(k, SKETCH_LONGS, 4)]).alias(f"s{k}") for k in range(4)]
-    folded = materialize(sketches.select("node", F.col("n").cast("double").alias("n"), *folded))
-    rows = grouped.join(lookup_side(folded, row_count_at_most(folded, BROADCAST_NODES)), "node")
+    some = sketches.select("node", F.col("n").cast("double").alias("n"), "sketch")
+    some = materialize(some.join(grouped.select("node").distinct(), "node", "left_semi"))
+    rows = grouped.join(lookup_side(some, row_count_at_most(some, BROADCAST_SKETCHES)), "node")
     left, right = (
-        rows.select("key", F.col("node").alias(x), F.col("component").alias(f"group_{x}"), F.col("n").alias(f"size_{x}"), *[F.col(f"s{k}").alias(f"s{k}_{x}") for k in range(4)])
+        rows.select("key", F.col("node").alias(x), F.col("component").alias(f"group_{x}"), F.col("n").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"))
         for x in ("a", "b")
     )
-    apart = reduce(add, [F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(4)])
-    near = (100.0 + percent) * apart <= (100.0 - percent) * (F.col("size_a") + F.col("size_b"))
-    between = (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & near
+    sizes = 100.0 * F.least("size_a", "size_b") >= float(percent) * F.greatest("size_a", "size_b")
+    near = (100.0 + percent) * _sketch_distance() <= (100.0 - percent) * (F.col("size_a") + F.col("size_b"))
+    between = (left["key"] == right["key"]) & (F.col("group_a") < F.col("group_b")) & sizes & near
     return left.join(right, between).select("a", "b", "group_a", "group_b")
 
 
@@ -263,31 +323,34 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     no key.
     """
     hashed = materialize(_hashed(documents, words, percent))
-    by_key = Window.partitionBy("key")
-    keyed = hashed.select("node", F.explode("keys").alias("key"))
-    keyed = keyed.withColumn("low", F.min("node").over(by_key)).withColumn("high", F.max("node").over(by_key))
-    keyed = materialize(keyed.where("low < high").select("key", "node").distinct())
-    owners = hashed.join(keyed.select("node").distinct(), "node", "left_semi").groupBy("node")
+    keyed = _shared_keys(hashed)
+    grouped = materialize(_deciding_keys(keyed, keyed.select("node", F.col("node").alias("component")).distinct()))
+    groups = materialize(grouped.select("node", "component").distinct())
+    owners = hashed.join(groups, "node", "left_semi").groupBy("node")
     owners = owners.agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
     sets = materialize(_sets(documents, owners, words, percent))
     sketches = materialize(sets.select("node", "n", "sketch", "long_sketch").dropDuplicates(["node"]))
 
-    groups = materialize(keyed.select("node").distinct().withColumn("component", F.col("node")))
     pair = F.struct("a", "b", "n_a", "n_b", "group_a", "group_b")
     for turn in range(HUB_TURNS + 1):
-        grouped = keyed.join(lookup_side(groups, row_count_at_most(groups, BROADCAST_NODES)), "node")
+        if turn:
+            grouped = materialize(_deciding_keys(keyed, groups))
+        if turn == HUB_TURNS:
+            # Finer parts tell which nodes may still have a partner elsewhere; pairs share fewer of the coarser ones.
+            # Nodes without one leave more keys to one group only, so the rest is looked at again.
+            finer = _shared_keys(_finer_keys(sets, grouped.select("node").distinct(), percent))
+            for keys in (finer, finer, keyed):
+                grouped = materialize(_deciding_keys(keys, grouped.select("node", "component").distinct()))
         if turn < HUB_TURNS:
             near = _sketch_tested(_hub_pairs(grouped, turn), sketches, percent)
             near = near.groupBy("b").agg(F.min_by(pair, F.struct("apart", "a")).alias("pair")).select("pair.*")
         else:
-            mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            grouped = materialize(grouped.join(mixed.select("key"), "key", "left_semi"))
             near = _sketch_tested(_pairs_between_groups(grouped, sketches, percent), sketches, percent)
         near = materialize(near.select(pair.alias("pair")).distinct().select("pair.*"))
         near = materialize(_long_sketch_tested(near, sketches, percent))
         groups = _joined_groups(groups, connected_components(_similar(near, sets, percent)))
 
-    named = hashed.drop("keys").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = hashed.drop("keys", "spares").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component", "left")
     return named.select("doc_id", "text_hash", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
